@@ -14,14 +14,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters removed by trimming: U+0000 to U+0020 inclusive.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
-# An integer is an optional sign and ASCII digits, nothing else.
-_INTEGER = r"^[+-]?[0-9]+$"
+CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
+# Characters an integer may hold; the cast then checks the sign's place and range.
+_INTEGER_CHARS = "+-0123456789"
 
 
 def trim_control(c: Column) -> Column:
     """Remove every character up to U+0020 from both ends of ``c``."""
-    return F.regexp_replace(c, _EDGE_CONTROL, "")
+    return F.btrim(c, F.lit(CONTROL_AND_SPACE))
 
 
 def split_fields(line: Column, sep: str) -> Column:
@@ -30,7 +30,10 @@ def split_fields(line: Column, sep: str) -> Column:
     Returns an array; a null line gives null.
     """
     sep_re = re.escape(sep)
-    return F.split(F.regexp_replace(line, f"(?:{sep_re})+$", ""), sep_re)
+    stripped = F.when(
+        line.endswith(F.lit(sep)), F.regexp_replace(line, f"(?:{sep_re})+$", "")
+    ).otherwise(line)
+    return F.split(stripped, sep_re)
 
 
 def field(fields: Column, index: int) -> Column:
@@ -38,14 +41,22 @@ def field(fields: Column, index: int) -> Column:
     return F.get(fields, index - 1)
 
 
+def _integer_shaped(text: Column) -> Column:
+    return F.translate(text, _INTEGER_CHARS, "") == F.lit("")
+
+
 def strict_int64(text: Column) -> Column:
-    """``text`` as a bigint if it is a signed ASCII integer in range, else null."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    """``text`` as a bigint if it is a signed ASCII integer in range, else null.
+
+    Only signs and ASCII digits may appear, so the cast's own leniency
+    (surrounding Unicode spaces, for one) never admits a line.
+    """
+    return F.when(_integer_shaped(text), text.try_cast("bigint"))
 
 
 def strict_int32(text: Column) -> Column:
     """``text`` as an int if it is a signed ASCII integer in 32-bit range, else null."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+    return F.when(_integer_shaped(text), text.try_cast("int"))
 
 
 def strip_quotes(text: Column) -> Column:

@@ -1,10 +1,14 @@
 """Ingestion: raw line tables to typed events, with a reason for every reject.
 
-A line table has ``seq`` (arrival order), ``arrived_at`` and ``line``. Each
-layout below describes how a line splits into fields and which fields must
-convert. :func:`parse_lines` produces every typed column plus ``reason``, the
-first rule the line breaks, so that one scan feeds both the typed table and
-the quarantine. Everything is a column expression: no Python runs per row.
+A line table has ``seq`` (arrival order), ``arrived_at`` and ``line``. A
+:class:`LineLayout` says how a line splits into fields and how each used
+field is typed. :func:`parse_lines` produces every typed column plus
+``reason``, the first rule the line breaks, so that one scan feeds both the
+typed table and the quarantine.
+
+The parse is staged (split, trim, convert, judge) so that every field is
+trimmed and converted once per line; everything is a JVM column expression
+inside one generated-code stage, and no Python runs per row.
 """
 
 from __future__ import annotations
@@ -30,88 +34,86 @@ REASON_FIELDS = "fields"
 REASON_NUMBER = "number"
 REASON_TIME = "time"
 
+# Field kinds: how a trimmed field becomes a typed value, and whether a
+# failed conversion rejects the line.
+_CONVERT = {
+    "int64": strict_int64,
+    "int32": strict_int32,
+    "text": lambda t: t,
+    "unquoted": strip_quotes,
+    "epoch_seconds": lambda t: epoch_seconds_to_ts(strict_int64(t)),
+    "log_time": parse_log_time,
+}
+_REQUIRED_KINDS = {"int64", "int32", "epoch_seconds", "log_time"}
+
 
 @dataclass(frozen=True)
 class LineLayout:
-    """How one kind of line is split and typed."""
+    """How one kind of line is split and typed.
+
+    ``fields`` lists ``(column, 1-based field index, kind)``; fields that are
+    not listed are ignored, as are fields after the last listed one.
+    """
 
     name: str
     sep: str
     min_fields: int
-    columns: tuple[str, ...]
+    fields: tuple[tuple[str, int, str], ...]
     conversion_reason: str
 
-    def typed(self, fields: Column) -> dict[str, Column]:
-        raise NotImplementedError
-
-
-class _Behavior(LineLayout):
-    def typed(self, fields):
-        return {
-            "user_id": strict_int64(trim_control(field(fields, 1))),
-            "item_id": strict_int64(trim_control(field(fields, 2))),
-            "category_id": strict_int32(trim_control(field(fields, 3))),
-            "behavior": trim_control(field(fields, 4)),
-            "ts": epoch_seconds_to_ts(strict_int64(trim_control(field(fields, 5)))),
-        }
-
-
-class _Access(LineLayout):
-    def typed(self, fields):
-        return {
-            "ip": trim_control(field(fields, 1)),
-            "user_id": trim_control(field(fields, 2)),
-            "ts": parse_log_time(trim_control(field(fields, 4))),
-            "method": trim_control(field(fields, 6)),
-            "url": trim_control(field(fields, 7)),
-        }
-
-
-class _Login(LineLayout):
-    def typed(self, fields):
-        return {
-            "user_id": strict_int64(trim_control(field(fields, 1))),
-            "ip": strip_quotes(trim_control(field(fields, 2))),
-            "event_type": strip_quotes(trim_control(field(fields, 3))),
-            "ts": epoch_seconds_to_ts(strict_int64(trim_control(field(fields, 4)))),
-        }
-
-
-class _Order(LineLayout):
-    def typed(self, fields):
-        return {
-            "order_id": strict_int64(trim_control(field(fields, 1))),
-            "event_type": trim_control(field(fields, 2)),
-            "ts": epoch_seconds_to_ts(strict_int64(trim_control(field(fields, 3)))),
-        }
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return tuple(name for name, _, _ in self.fields)
 
 
 # Shop behaviour: user,item,category,behavior,epoch_seconds
-BEHAVIOR = _Behavior(
+BEHAVIOR = LineLayout(
     "behavior_lines", ",", 5,
-    ("user_id", "item_id", "category_id", "behavior", "ts"), REASON_NUMBER,
+    (
+        ("user_id", 1, "int64"),
+        ("item_id", 2, "int64"),
+        ("category_id", 3, "int32"),
+        ("behavior", 4, "text"),
+        ("ts", 5, "epoch_seconds"),
+    ),
+    REASON_NUMBER,
 )
 # Web access log: ip user - dd/MM/yyyy:HH:mm:ss zone method url
-ACCESS = _Access(
-    "access_lines", " ", 7, ("ip", "user_id", "ts", "method", "url"), REASON_TIME,
+ACCESS = LineLayout(
+    "access_lines", " ", 7,
+    (
+        ("ip", 1, "text"),
+        ("user_id", 2, "text"),
+        ("ts", 4, "log_time"),
+        ("method", 6, "text"),
+        ("url", 7, "text"),
+    ),
+    REASON_TIME,
+)
+# Login attempts: user,ip,type,epoch_seconds (ip and type may be quoted)
+LOGIN = LineLayout(
+    "login_lines", ",", 4,
+    (
+        ("user_id", 1, "int64"),
+        ("ip", 2, "unquoted"),
+        ("event_type", 3, "unquoted"),
+        ("ts", 4, "epoch_seconds"),
+    ),
+    REASON_NUMBER,
 )
-# Login attempts: user,ip,type,epoch_seconds
-LOGIN = _Login(
-    "login_lines", ",", 4, ("user_id", "ip", "event_type", "ts"), REASON_NUMBER,
+# Order life cycle: order,type,epoch_seconds (types kept as written)
+ORDER = LineLayout(
+    "order_lines", ",", 3,
+    (
+        ("order_id", 1, "int64"),
+        ("event_type", 2, "text"),
+        ("ts", 3, "epoch_seconds"),
+    ),
+    REASON_NUMBER,
 )
-# Order life cycle: order,type,epoch_seconds
-ORDER = _Order("order_lines", ",", 3, ("order_id", "event_type", "ts"), REASON_NUMBER)
 
 LAYOUTS = {layout.name: layout for layout in (BEHAVIOR, ACCESS, LOGIN, ORDER)}
 
-# Columns whose null marks a failed conversion, per layout.
-_REQUIRED = {
-    "behavior_lines": ("user_id", "item_id", "category_id", "ts"),
-    "access_lines": ("ts",),
-    "login_lines": ("user_id", "ts"),
-    "order_lines": ("order_id", "ts"),
-}
-
 
 def parse_lines(lines: DataFrame, layout: LineLayout, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type every line of ``lines`` by ``layout``.
@@ -122,22 +124,30 @@ def parse_lines(lines: DataFrame, layout: LineLayout, keep: tuple[str, ...] = ()
     split = lines.select(
         "seq", "line", *keep, split_fields(F.col("line"), layout.sep).alias("_fields")
     )
-    typed = layout.typed(F.col("_fields"))
-    converted = split.select(
+    trimmed = split.select(
         "seq", "line", *keep, F.size("_fields").alias("_n"),
-        *[expr.alias(name) for name, expr in typed.items()],
+        *[trim_control(field(F.col("_fields"), i)).alias(f"_t{i}") for _, i, _ in layout.fields],
     )
-    bad_number = F.lit(False)
-    for name in _REQUIRED[layout.name]:
-        bad_number = bad_number | F.col(name).isNull()
+    typed = trimmed.select(
+        "seq", "line", *keep, "_n",
+        *[_CONVERT[kind](F.col(f"_t{i}")).alias(name) for name, i, kind in layout.fields],
+    )
+    bad_conversion = F.lit(False)
+    for name, _, kind in layout.fields:
+        if kind in _REQUIRED_KINDS:
+            bad_conversion = bad_conversion | F.col(name).isNull()
     reason = (
         F.when(F.col("line").isNull(), F.lit(REASON_NULL))
         .when(F.col("_n") < layout.min_fields, F.lit(REASON_FIELDS))
-        .when(bad_number, F.lit(layout.conversion_reason))
-    )
-    return converted.select(
-        "seq", "line", *keep, *layout.columns, reason.alias("reason")
+        .when(bad_conversion, F.lit(layout.conversion_reason))
     )
+    # The row leaves through a one-element generator. Filters on its columns
+    # (valid lines, page views) then run on the computed values; without it
+    # Catalyst would push them below the projections and copy the whole
+    # parse into every predicate.
+    out = ["seq", "line", *keep, *layout.columns]
+    row = F.struct(*[F.col(c) for c in out], reason.alias("reason"))
+    return typed.select(F.inline(F.array(row)))
 
 
 def valid_events(parsed: DataFrame, layout: LineLayout, keep: tuple[str, ...] = ()) -> DataFrame:
