@@ -1,4 +1,4 @@
-"""Failed-login detectors: boundary cases, the original sample, and random
+"""Failed-login detectors: boundary cases, a five-event sample, and random
 events against brute-force loops, with and without hot-key slicing."""
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def test_boundaries(spark, pattern, rapid, bursts, sequence):
     assert _pairs(logins.failure_sequence(df)) == sorted(sequence)
 
 
-def test_original_sample(spark):
+def test_five_event_sample(spark):
     base = 1558430842
     rows = [
         (1, 1, "192.168.0.1", "fail", base),

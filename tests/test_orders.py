@@ -1,4 +1,4 @@
-"""Order detectors: boundary cases, the original sample and random events
+"""Order detectors: boundary cases, a five-event sample and random events
 against brute-force loops, with and without hot-key slicing."""
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def test_boundaries(spark, pattern, match, deadline):
     assert _deadline(orders.deadline_status(df)) == deadline
 
 
-def test_original_sample(spark):
+def test_five_event_sample(spark):
     base = 1558430842
     rows = [
         (1, 1, "create", base),

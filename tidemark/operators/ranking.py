@@ -20,7 +20,8 @@ def top_n_per_window(counts: DataFrame, key: str, n: int, cnt: str = "cnt") -> D
     return ranked.where(F.col("rank") <= n).select("window_end", "rank", key, cnt)
 
 
-# Reference report layouts: item leaderboard and URL leaderboard.
+# Report layouts, item leaderboard and URL leaderboard: header, row pieces
+# (before the rank, before the key, before the count) and footer.
 ITEM_REPORT = {
     "header": "\n" + "=" * 27 + "\n时间:",
     "row": ("No", ":商品ID：", "浏览量："),

@@ -2,7 +2,7 @@
 
 Each function takes ``(spark, folder)``, reads the tables it needs from
 ``folder`` and returns a lazy DataFrame; nothing runs until an action.
-Defaults are those of the original jobs: 1 h windows every 5 min and the
+Defaults: 1 h windows every 5 min and the
 top 3 for items, 10 min windows every 5 s and the top 5 for URLs, 2 s for
 rapid failures and bursts, 10 s for failure sequences and 10 min for orders.
 """
