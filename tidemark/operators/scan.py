@@ -140,7 +140,10 @@ def keyed_scan(
             summary_aggs.append(F.max(v).alias(f"_s{i}"))
         else:
             summary_aggs.append(F.min(v).alias(f"_s{i}"))
-    summary = sliced.where(F.col("_slice") > 0).groupBy(*key, "_slice").agg(*summary_aggs)
+    # Taken from the windowed rows, which are already partitioned by
+    # (key, slice): the summary reuses their shuffle instead of reading and
+    # parsing the input once more.
+    summary = local.where(F.col("_slice") > 0).groupBy(*key, "_slice").agg(*summary_aggs)
     across = Window.partitionBy(*key).orderBy("_slice")
     carries = []
     for i, s in enumerate(scans):
