@@ -30,3 +30,26 @@ def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> Data
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).parquet(folder)
     return df.select(*[f.name for f in schema.fields])
+
+
+def console(df: DataFrame, label: str, output_mode: str = "append", trigger: dict | None = None):
+    """Print a stream's rows to the console under ``label`` (for watching a
+    job by eye; use folder sinks for results)."""
+    writer = df.writeStream.format("console").queryName(label).outputMode(output_mode)
+    writer = writer.option("truncate", "false")
+    return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()
+
+
+def dropped_by_watermark(query) -> list[tuple[int, int]]:
+    """``(batch_id, rows)`` that the query's stateful operators dropped as
+    late in each recent micro-batch, from its progress reports."""
+    out = []
+    for progress in query.recentProgress:
+        ops = progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators
+        dropped = 0
+        for op in ops:
+            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
+            dropped += int(value or 0)
+        batch = progress["batchId"] if isinstance(progress, dict) else progress.batchId
+        out.append((int(batch), dropped))
+    return out
