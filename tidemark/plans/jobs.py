@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import ingest as ing
@@ -29,22 +29,27 @@ class JobReport:
     rejected: int
 
 
-def hot_items_file_job(spark: SparkSession, lines_path: str, output: str) -> JobReport:
+def hot_items_file_job(
+    spark: SparkSession, lines_path: str, output: str, quarantine: str | None = None
+) -> JobReport:
     """Read a behaviour log as text and write one top-3 report per window.
 
-    Invalid lines are dropped and counted in the same pass that writes the
-    reports (an observed metric), so the input is read once.
+    Invalid lines are dropped from the reports and written, with their
+    reason, to ``quarantine`` (default: ``output`` + ``-rejected``); the
+    reported count is read from that folder, so it stays exact even when a
+    stage is re-run after a lost executor.
     """
+    quarantine = quarantine or f"{output.rstrip('/')}-rejected"
     parsed = ing.parse_lines(read_text_lines(spark, lines_path), ing.BEHAVIOR)
-    seen = Observation("behavior_lines")
-    parsed = parsed.observe(seen, F.count_if(F.col("reason").isNotNull()).alias("rejected"))
     views = ing.valid_events(parsed, ing.BEHAVIOR).where(F.col("behavior") == "pv")
     counts = windows.sliding_counts(views, "item_id", 3600, 300)
     top = ranking.top_n_per_window(counts, "item_id", 3)
     reports = ranking.leaderboard(top, "item_id", ranking.ITEM_REPORT)
     reports.write.mode("overwrite").parquet(output)
+    ing.rejected_lines(parsed).drop("seq").write.mode("overwrite").parquet(quarantine)
     written = spark.read.parquet(output).count()
-    return JobReport({"reports": output}, written, int(seen.get["rejected"]))
+    rejected = spark.read.parquet(quarantine).count()
+    return JobReport({"reports": output, "rejected": quarantine}, written, rejected)
 
 
 def route_by_status(matches: DataFrame, output: str) -> None:
