@@ -105,3 +105,27 @@ def test_random_against_loops(spark, seed, rows_per_slice):
     assert strip(logins.rapid_failures(df, rows_per_slice=rows_per_slice), 4) == brute_rapid(rows)
     assert strip(logins.failure_sequence(df, rows_per_slice=rows_per_slice), 4) == brute_sequence(rows)
     assert strip(logins.failure_bursts(df, rows_per_slice=rows_per_slice), 5) == brute_bursts(rows)
+
+
+@pytest.mark.parametrize("block_seconds", [4, 5, 60])
+@pytest.mark.parametrize("seed", [5, 6])
+def test_bursts_across_blocks_of_long_runs(spark, seed, block_seconds):
+    rng = random.Random(seed)
+    rows, seq = [], 0
+    for user in (1, 2, 3):
+        t = T0
+        for _ in range(120):
+            t += rng.choice([0, 0, 1, 1, 2, 2, 3])  # mostly within the span: long runs
+            seq += 1
+            typ = "fail" if rng.random() < 0.92 else rng.choice(["success", "FAIL"])
+            rows.append((seq, user, "10.0.0.1", typ, t))
+    df = logins_df(spark, rows)
+    got = logins.failure_bursts(df, block_seconds=block_seconds)
+    got = [r[:5] for r in seconds(got.drop("message"), "first_fail_ts", "last_fail_ts")]
+    assert got == brute_bursts(rows)
+
+
+def test_bursts_reject_short_blocks(spark):
+    df = logins_df(spark, _events([("fail", 0)]))
+    with pytest.raises(ValueError):
+        logins.failure_bursts(df, block_seconds=3)

@@ -106,6 +106,7 @@ def failure_bursts(
     span_seconds: int = 2,
     min_count: int = 2,
     rows_per_slice: int = DEFAULT_ROWS_PER_SLICE,
+    block_seconds: int = 60,
 ) -> DataFrame:
     """Bursts of at least ``min_count`` failures within ``span`` of the first.
 
@@ -117,9 +118,8 @@ def failure_bursts(
 
     A burst can only continue across consecutive failures no more than
     ``span`` apart, so the events are first cut into such runs (a keyed scan
-    with the previous and next event). Each run is grouped on its own, keyed
-    by (user, run), and split into bursts by a JVM-side fold over its sorted
-    failure times.
+    with the previous and next event). Runs are then split into bursts block
+    by block (see :func:`_bursts_from_runs`), so no task holds a whole run.
     """
     span_us = span_seconds * MICROS_PER_SECOND
     events = logins.withColumn("_fail", _is_fail(F.col("event_type"))).withColumn(
@@ -151,56 +151,168 @@ def failure_bursts(
         rows_per_slice=rows_per_slice,
     ).withColumn("_run", F.when(F.col("_start"), start_pos).otherwise(F.col("_run_before")))
 
-    member = F.struct(F.col("_us").alias("us"), F.col("seq").alias("seq"), F.col("ts").alias("ts"))
-    ending = F.struct(F.col("_next.fail").alias("fail"), F.col("_next.us").alias("us"))
-    grouped = runs.groupBy("user_id", "_run").agg(
-        F.array_sort(F.collect_list(member)).alias("_members"),
-        F.max_by(ending, member).alias("_end"),
-    )
+    return _bursts_from_runs(runs, span_us, min_count, block_seconds * MICROS_PER_SECOND)
+
+
+_BURST = "struct<seq:bigint,first:timestamp,last:timestamp,n:bigint>"
+_NO_CARRY = -(2**63)
+
 
-    empty = F.array().cast("array<struct<seq:bigint,first:timestamp,last:timestamp,n:bigint>>")
-    init = F.struct(
-        empty.alias("done"),
-        F.lit(None).cast("bigint").alias("seq"),
-        F.lit(None).cast("bigint").alias("first_us"),
-        F.lit(None).cast("timestamp").alias("first"),
-        F.lit(None).cast("timestamp").alias("last"),
-        F.lit(0).cast("bigint").alias("n"),
+def _bursts_from_runs(runs: DataFrame, span_us: int, min_count: int, block_us: int) -> DataFrame:
+    """Split runs of failures into bursts without gathering a whole run.
+
+    Each run is cut into time blocks of ``block_us``. Every block of a run
+    holds failures (gaps are at most one span), so the burst still open at a
+    block's end started less than two spans before it. Each block is
+    therefore simulated once per such candidate start (plus "nothing open"
+    for a run's first block), giving bursts closed inside the block and a
+    compact outcome. A fold per run over the block outcomes, whose size is
+    set by the run's duration and not its row count, picks the real
+    candidate of every block and closes the bursts that cross block borders.
+    """
+    if block_us < 2 * span_us:
+        raise ValueError("blocks must be at least two spans long")
+    run_key = ["user_id", "_run_us", "_run_seq"]
+    rows = runs.select(
+        "user_id",
+        F.col("_run.us").alias("_run_us"),
+        F.col("_run.seq").alias("_run_seq"),
+        "seq", "ts", "_us", "_next",
+    ).withColumn("_blk", F.floor((F.col("_us") - F.col("_run_us")) / F.lit(block_us)).cast("bigint"))
+    order = F.struct(F.col("_us"), F.col("seq"))
+
+    ends = rows.groupBy(*run_key).agg(
+        F.max_by(F.struct(F.col("_next.fail").alias("fail"), F.col("_next.us").alias("us")), order).alias("_end")
+    )
+    border = F.col("_run_us") + (F.col("_blk") + 1) * F.lit(block_us)
+    candidates = (
+        rows.where(F.col("_us") >= border - F.lit(2 * span_us))
+        .groupBy(*run_key, (F.col("_blk") + 1).alias("_blk"), "_us")
+        .agg(F.min("seq").alias("seq"))
+        .groupBy(*run_key, "_blk")
+        .agg(F.collect_list(F.struct(F.col("_us").alias("us"), F.col("seq").alias("seq"))).alias("_cands"))
+    )
+    blocks = rows.groupBy(*run_key, "_blk").agg(
+        F.array_sort(F.collect_list(F.struct(
+            F.col("_us").alias("us"), F.col("seq").alias("seq"), F.col("ts").alias("ts")
+        ))).alias("_rows")
+    ).join(candidates, [*run_key, "_blk"], "left")
+    no_carry = F.array(F.struct(F.lit(_NO_CARRY).alias("us"), F.lit(None).cast("bigint").alias("seq")))
+    blocks = blocks.withColumn(
+        "_cands", F.when(F.col("_blk") == 0, no_carry).otherwise(F.col("_cands"))
     )
 
-    def closed(acc: Column) -> Column:
+    def state(carried, jn, jlast, done, n, fseq, fus, ffirst, flast):
+        return F.struct(
+            carried.alias("carried"), jn.alias("jn"), jlast.alias("jlast"), done.alias("done"),
+            n.alias("n"), fseq.alias("fseq"), fus.alias("fus"), ffirst.alias("ffirst"), flast.alias("flast"),
+        )
+
+    def closed(acc):
         burst = F.struct(
-            acc["seq"].alias("seq"), acc["first"].alias("first"),
-            acc["last"].alias("last"), acc["n"].alias("n"),
+            acc["fseq"].alias("seq"), acc["ffirst"].alias("first"),
+            acc["flast"].alias("last"), acc["n"].alias("n"),
         )
         return F.when(acc["n"] >= min_count, F.array_append(acc["done"], burst)).otherwise(acc["done"])
 
-    def step(acc: Column, x: Column) -> Column:
-        opens = (acc["n"] == 0) | (x["us"] > acc["first_us"] + span_us)
-        return F.when(
-            opens,
-            F.struct(
-                F.when(acc["n"] > 0, closed(acc)).otherwise(acc["done"]).alias("done"),
-                x["seq"].alias("seq"), x["us"].alias("first_us"), x["ts"].alias("first"),
-                x["ts"].alias("last"), F.lit(1).cast("bigint").alias("n"),
-            ),
-        ).otherwise(
-            F.struct(
-                acc["done"].alias("done"), acc["seq"].alias("seq"), acc["first_us"].alias("first_us"),
-                acc["first"].alias("first"), x["ts"].alias("last"), (acc["n"] + 1).alias("n"),
+    def simulate(c):
+        init = state(
+            c["us"] != F.lit(_NO_CARRY), F.lit(0).cast("bigint"), F.lit(None).cast("timestamp"),
+            F.array().cast(f"array<{_BURST}>"), F.lit(0).cast("bigint"), F.lit(None).cast("bigint"),
+            F.lit(None).cast("bigint"), F.lit(None).cast("timestamp"), F.lit(None).cast("timestamp"),
+        )
+
+        def step(acc, x):
+            one = F.lit(1).cast("bigint")
+            joins_carry = acc["carried"] & (x["us"] <= c["us"] + span_us)
+            opens = (acc["n"] == 0) | (x["us"] > acc["fus"] + span_us)
+            fresh_done = F.when(acc["n"] > 0, closed(acc)).otherwise(acc["done"])
+            return (
+                F.when(joins_carry, state(
+                    acc["carried"], acc["jn"] + 1, x["ts"], acc["done"], acc["n"], acc["fseq"],
+                    acc["fus"], acc["ffirst"], acc["flast"],
+                ))
+                .when(acc["carried"] | opens, state(
+                    F.lit(False), acc["jn"], acc["jlast"],
+                    F.when(acc["carried"], acc["done"]).otherwise(fresh_done),
+                    one, x["seq"], x["us"], x["ts"], x["ts"],
+                ))
+                .otherwise(state(
+                    acc["carried"], acc["jn"], acc["jlast"], acc["done"], acc["n"] + 1,
+                    acc["fseq"], acc["fus"], acc["ffirst"], x["ts"],
+                ))
             )
+
+        return F.struct(c["us"].alias("c_us"), F.aggregate(F.col("_rows"), init, step).alias("o"))
+
+    outcomes = blocks.select(*run_key, "_blk", F.transform(F.col("_cands"), simulate).alias("_outs"))
+
+    summaries = outcomes.select(
+        *run_key, "_blk",
+        F.transform(F.col("_outs"), lambda e: F.struct(
+            e["c_us"].alias("c_us"), e["o"]["carried"].alias("carried"), e["o"]["jn"].alias("jn"),
+            e["o"]["jlast"].alias("jlast"), e["o"]["n"].alias("n"), e["o"]["fseq"].alias("fseq"),
+            e["o"]["fus"].alias("fus"), e["o"]["ffirst"].alias("ffirst"), e["o"]["flast"].alias("flast"),
+        )).alias("_outs"),
+    )
+    per_run = summaries.groupBy(*run_key).agg(
+        F.array_sort(F.collect_list(F.struct(F.col("_blk").alias("blk"), F.col("_outs").alias("outs")))).alias("_blocks")
+    ).join(ends, run_key)
+
+    def fold_state(fus, fseq, first, n, last, emitted, picks):
+        return F.struct(
+            fus.alias("fus"), fseq.alias("fseq"), first.alias("first"), n.alias("n"),
+            last.alias("last"), emitted.alias("emitted"), picks.alias("picks"),
         )
 
-    end = F.col("_end")
-    discarded = F.coalesce(~end["fail"], F.lit(False))
+    pick_type = "array<struct<blk:bigint,c_us:bigint>>"
+    fold_init = fold_state(
+        F.lit(_NO_CARRY).cast("bigint"), F.lit(None).cast("bigint"), F.lit(None).cast("timestamp"),
+        F.lit(0).cast("bigint"), F.lit(None).cast("timestamp"),
+        F.array().cast(f"array<{_BURST}>"), F.array().cast(pick_type),
+    )
+
+    def fold_step(acc, b):
+        o = F.element_at(F.filter(b["outs"], lambda e: e["c_us"] == acc["fus"]), 1)
+        picks = F.array_append(acc["picks"], F.struct(b["blk"].alias("blk"), acc["fus"].alias("c_us")))
+        total = acc["n"] + o["jn"]
+        last = F.when(o["jn"] > 0, o["jlast"]).otherwise(acc["last"])
+        spanning = F.struct(
+            acc["fseq"].alias("seq"), acc["first"].alias("first"), last.alias("last"), total.alias("n")
+        )
+        emitted = F.when(
+            (b["blk"] > 0) & (total >= min_count), F.array_append(acc["emitted"], spanning)
+        ).otherwise(acc["emitted"])
+        still_open = (b["blk"] > 0) & o["carried"]
+        return F.when(still_open, fold_state(
+            acc["fus"], acc["fseq"], acc["first"], total, last, acc["emitted"], picks,
+        )).otherwise(fold_state(
+            o["fus"], o["fseq"], o["ffirst"], o["n"], o["flast"], emitted, picks,
+        ))
 
-    def finish(acc: Column) -> Column:
-        interrupted = discarded & (end["us"] <= acc["first_us"] + span_us)
-        return F.when(interrupted, acc["done"]).otherwise(closed(acc))
+    def fold_finish(acc):
+        end = F.col("_end")
+        interrupted = F.coalesce(~end["fail"], F.lit(False)) & (end["us"] <= acc["fus"] + span_us)
+        final = F.struct(
+            acc["fseq"].alias("seq"), acc["first"].alias("first"), acc["last"].alias("last"), acc["n"].alias("n")
+        )
+        keep = ~interrupted & (acc["n"] >= min_count)
+        return F.struct(
+            F.when(keep, F.array_append(acc["emitted"], final)).otherwise(acc["emitted"]).alias("emitted"),
+            acc["picks"].alias("picks"),
+        )
 
-    bursts = grouped.select(
-        "user_id", F.explode(F.aggregate(F.col("_members"), init, step, finish)).alias("b")
+    folded = per_run.select(*run_key, F.aggregate(F.col("_blocks"), fold_init, fold_step, fold_finish).alias("_f"))
+    crossing = folded.select("user_id", F.explode(F.col("_f.emitted")).alias("b"))
+    picks = folded.select(*run_key, F.explode(F.col("_f.picks")).alias("p")).select(
+        *run_key, F.col("p.blk").alias("_blk"), F.col("p.c_us").alias("_c_us")
     )
+    chosen = outcomes.select(*run_key, "_blk", F.explode(F.col("_outs")).alias("e")).select(
+        *run_key, "_blk", F.col("e.c_us").alias("_c_us"), F.col("e.o.done").alias("_done")
+    ).join(picks, [*run_key, "_blk", "_c_us"])
+    inside = chosen.select("user_id", F.explode(F.col("_done")).alias("b"))
+
+    bursts = crossing.unionByName(inside)
     return bursts.select(
         F.col("b.seq").alias("seq"),
         "user_id",
