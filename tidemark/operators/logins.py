@@ -133,6 +133,7 @@ def failure_bursts(
         position=F.col("_us"),
         scans=[prev("_prev", neighbour), next_("_next", neighbour)],
         rows_per_slice=rows_per_slice,
+        keep_slices=True,
     )
     fails = scanned.where(F.col("_fail"))
     continues = F.coalesce(
@@ -149,6 +150,7 @@ def failure_bursts(
         position=F.col("_us"),
         scans=[max_before("_run_before", start_pos)],
         rows_per_slice=rows_per_slice,
+        slices="_slice",
     ).withColumn("_run", F.when(F.col("_start"), start_pos).otherwise(F.col("_run_before")))
 
     return _bursts_from_runs(runs, span_us, min_count, block_seconds * MICROS_PER_SECOND)
@@ -180,24 +182,24 @@ def _bursts_from_runs(runs: DataFrame, span_us: int, min_count: int, block_us: i
         "seq", "ts", "_us", "_next",
     ).withColumn("_blk", F.floor((F.col("_us") - F.col("_run_us")) / F.lit(block_us)).cast("bigint"))
     order = F.struct(F.col("_us"), F.col("seq"))
-
-    ends = rows.groupBy(*run_key).agg(
-        F.max_by(F.struct(F.col("_next.fail").alias("fail"), F.col("_next.us").alias("us")), order).alias("_end")
+    ending = F.struct(F.col("_next.fail").alias("fail"), F.col("_next.us").alias("us"))
+    blocks = rows.groupBy(*run_key, "_blk").agg(
+        F.array_sort(F.collect_list(F.struct(
+            F.col("_us").alias("us"), F.col("seq").alias("seq"), F.col("ts").alias("ts")
+        ))).alias("_rows"),
+        F.max_by(ending, order).alias("_ending"),
     )
+    # Candidate starts for the next block: the distinct failure times within
+    # two spans of this block's end (a small share of the rows).
     border = F.col("_run_us") + (F.col("_blk") + 1) * F.lit(block_us)
     candidates = (
         rows.where(F.col("_us") >= border - F.lit(2 * span_us))
-        .groupBy(*run_key, (F.col("_blk") + 1).alias("_blk"), "_us")
-        .agg(F.min("seq").alias("seq"))
-        .groupBy(*run_key, "_blk")
-        .agg(F.collect_list(F.struct(F.col("_us").alias("us"), F.col("seq").alias("seq"))).alias("_cands"))
+        .groupBy(*run_key, (F.col("_blk") + 1).alias("_blk"))
+        .agg(F.array_distinct(F.collect_list(F.col("_us"))).alias("_near"))
+        .select(*run_key, "_blk", F.transform("_near", lambda us: F.struct(us.alias("us"))).alias("_cands"))
     )
-    blocks = rows.groupBy(*run_key, "_blk").agg(
-        F.array_sort(F.collect_list(F.struct(
-            F.col("_us").alias("us"), F.col("seq").alias("seq"), F.col("ts").alias("ts")
-        ))).alias("_rows")
-    ).join(candidates, [*run_key, "_blk"], "left")
-    no_carry = F.array(F.struct(F.lit(_NO_CARRY).alias("us"), F.lit(None).cast("bigint").alias("seq")))
+    blocks = blocks.join(candidates, [*run_key, "_blk"], "left")
+    no_carry = F.array(F.struct(F.lit(_NO_CARRY).alias("us")))
     blocks = blocks.withColumn(
         "_cands", F.when(F.col("_blk") == 0, no_carry).otherwise(F.col("_cands"))
     )
@@ -245,10 +247,12 @@ def _bursts_from_runs(runs: DataFrame, span_us: int, min_count: int, block_us: i
 
         return F.struct(c["us"].alias("c_us"), F.aggregate(F.col("_rows"), init, step).alias("o"))
 
-    outcomes = blocks.select(*run_key, "_blk", F.transform(F.col("_cands"), simulate).alias("_outs"))
+    outcomes = blocks.select(
+        *run_key, "_blk", "_ending", F.transform(F.col("_cands"), simulate).alias("_outs")
+    )
 
     summaries = outcomes.select(
-        *run_key, "_blk",
+        *run_key, "_blk", "_ending",
         F.transform(F.col("_outs"), lambda e: F.struct(
             e["c_us"].alias("c_us"), e["o"]["carried"].alias("carried"), e["o"]["jn"].alias("jn"),
             e["o"]["jlast"].alias("jlast"), e["o"]["n"].alias("n"), e["o"]["fseq"].alias("fseq"),
@@ -256,8 +260,9 @@ def _bursts_from_runs(runs: DataFrame, span_us: int, min_count: int, block_us: i
         )).alias("_outs"),
     )
     per_run = summaries.groupBy(*run_key).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("_blk").alias("blk"), F.col("_outs").alias("outs")))).alias("_blocks")
-    ).join(ends, run_key)
+        F.array_sort(F.collect_list(F.struct(F.col("_blk").alias("blk"), F.col("_outs").alias("outs")))).alias("_blocks"),
+        F.max_by(F.col("_ending"), F.col("_blk")).alias("_end"),
+    )
 
     def fold_state(fus, fseq, first, n, last, emitted, picks):
         return F.struct(

@@ -69,6 +69,8 @@ def keyed_scan(
     scans: list[Scan],
     rows_per_slice: int = DEFAULT_ROWS_PER_SLICE,
     strict: bool = False,
+    slices: str | None = None,
+    keep_slices: bool = False,
 ) -> DataFrame:
     """Add one column per ``scans`` entry, computed in ``order`` within ``key``.
 
@@ -77,6 +79,11 @@ def keyed_scan(
     ranges of it. With ``strict`` and a single order column, "earlier" and
     "later" exclude rows with an equal order value (a range frame); otherwise
     rows are taken in order and ties are broken by the window sort.
+
+    ``keep_slices`` keeps the slice column ``_slice`` in the output; a later
+    scan over the same key and order can pass ``slices="_slice"`` to reuse
+    it, which skips counting keys again and keeps the data where the first
+    scan's shuffle put it.
     """
     for s in scans:
         if s.kind not in _KINDS:
@@ -90,21 +97,24 @@ def keyed_scan(
     for i, s in enumerate(scans):
         base = base.withColumn(f"_v{i}", s.expr)
 
-    sizes = (
-        base.groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_lo"), F.max("_pos").alias("_hi"))
-        .where(F.col("_n") > rows_per_slice)
-    )
-    slices = F.ceil(F.col("_n") / F.lit(rows_per_slice))
-    span = F.col("_hi") - F.col("_lo") + F.lit(1.0)
-    slice_of = F.least(
-        F.floor((F.col("_pos") - F.col("_lo")) / span * slices), slices - 1
-    ) + 1
-    sliced = (
-        base.join(sizes, on=key, how="left")
-        .withColumn("_slice", F.when(F.col("_n").isNull(), F.lit(0)).otherwise(slice_of).cast("bigint"))
-        .drop("_n", "_lo", "_hi")
-    )
+    if slices is not None:
+        sliced = base.withColumn("_slice", F.col(slices)) if slices != "_slice" else base
+    else:
+        sizes = (
+            base.groupBy(*key)
+            .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_lo"), F.max("_pos").alias("_hi"))
+            .where(F.col("_n") > rows_per_slice)
+        )
+        count = F.ceil(F.col("_n") / F.lit(rows_per_slice))
+        span = F.col("_hi") - F.col("_lo") + F.lit(1.0)
+        slice_of = F.least(
+            F.floor((F.col("_pos") - F.col("_lo")) / span * count), count - 1
+        ) + 1
+        sliced = (
+            base.join(sizes, on=key, how="left")
+            .withColumn("_slice", F.when(F.col("_n").isNull(), F.lit(0)).otherwise(slice_of).cast("bigint"))
+            .drop("_n", "_lo", "_hi")
+        )
 
     ordered = Window.partitionBy(*key, "_slice").orderBy(*order)
     if strict:
@@ -171,6 +181,6 @@ def keyed_scan(
         else:
             value = F.least(own, carried)
         out = out.withColumn(s.name, value)
-    helpers = ["_pos", "_slice", "_first", "_last"]
+    helpers = ["_pos", "_first", "_last"] + ([] if keep_slices else ["_slice"])
     helpers += [f"_{p}{i}" for i in range(len(scans)) for p in "vlc"]
     return out.drop(*helpers)
