@@ -1,8 +1,8 @@
 """Window counts and top-N on a stream, emitted once per closed window.
 
-Counting is Spark's own watermarked window aggregation in append mode, so a
-(key, window) row leaves state exactly when the watermark passes the window
-end. Every valid row advances the watermark: the count is conditional
+Counting is Spark's own watermarked window aggregation in append mode
+(panes first, then windows of panes), so a (key, window) row leaves state
+exactly when the watermark passes the window end. Every valid row advances the watermark: the count is conditional
 (``count_if``) rather than filtered first, because a filter would be pushed
 below the watermark and let only counted rows move event time.
 
@@ -28,16 +28,34 @@ def window_counts(
     slide_seconds: int,
     delay_seconds: int,
     counted: Column | None = None,
+    panes: bool = True,
 ) -> DataFrame:
     """Streaming (key, window_end, cnt), one row per closed non-empty window.
 
     ``counted`` is an optional condition on the rows to count; rows that do
     not meet it still advance the watermark.
+
+    With ``panes`` (the default, when the size is a multiple of the slide),
+    events are counted per key and slide-long pane first, and those pane
+    counts are then windowed by a second, chained aggregation, so the state
+    holds one row per key and pane instead of one per event and window.
+    ``window_time`` carries each pane's event time into the second
+    aggregation, and Spark propagates the watermark between the two.
     """
     weight = F.count_if(counted) if counted is not None else F.count(F.lit(1))
     watermarked = events.withWatermark("ts", f"{delay_seconds} seconds")
-    window = F.window("ts", f"{size_seconds} seconds", f"{slide_seconds} seconds")
-    agg = watermarked.groupBy(window.alias("window"), F.col(key)).agg(weight.alias("cnt"))
+    size, slide = f"{size_seconds} seconds", f"{slide_seconds} seconds"
+    if panes and size_seconds % slide_seconds == 0:
+        per_pane = watermarked.groupBy(F.window("ts", slide).alias("pane"), F.col(key)).agg(
+            weight.alias("pane_cnt")
+        )
+        per_pane = per_pane.where(F.col("pane_cnt") > 0)
+        agg = per_pane.groupBy(
+            F.window(F.window_time("pane"), size, slide).alias("window"), F.col(key)
+        ).agg(F.sum("pane_cnt").alias("cnt"))
+    else:
+        window = F.window("ts", size, slide)
+        agg = watermarked.groupBy(window.alias("window"), F.col(key)).agg(weight.alias("cnt"))
     return agg.where(F.col("cnt") > 0).select(
         key, F.col("window.end").alias("window_end"), F.col("cnt").cast("bigint").alias("cnt")
     )
