@@ -108,3 +108,18 @@ def test_event_time_detectors_drop_only_late_rows(spark, tmp_path):
     paid = {r.create_seq for r in read_batches(spark, f"{out}/paid", struct).collect()}
     late = {r.create_seq for r in read_batches(spark, f"{out}/late", struct).collect()}
     assert paid == {1} and late == {2, 4}
+
+
+def test_dropped_rows_are_counted(spark, tmp_path):
+    from tidemark.streaming.sinks import dropped_by_watermark
+
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    _write_chunk(src, 0, [(1, f"1,10,1,pv,{T0}"), (2, f"1,10,1,pv,{T0 + 7200}")])
+    _write_chunk(src, 1, [(3, f"1,10,1,pv,{T0 + 7250}")])
+    # This page view is two hours behind the watermark. Late rows are judged
+    # by the previous batch's watermark, so it comes two batches later.
+    _write_chunk(src, 2, [(4, f"1,10,1,pv,{T0 + 5}")])
+    _write_chunk(src, 3, [(5, f"1,10,1,pv,{T0 + 7300}")])
+    query = jobs.item_window_counts(line_files(spark, src, 1), f"{out}/counts", f"{out}/checkpoint")
+    query.awaitTermination()
+    assert sum(dropped for _, dropped in dropped_by_watermark(query)) == 1
