@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tidemark.operators.scan import keyed_scan, max_before, min_after, next_, prev
 
 
-@pytest.mark.parametrize("rows_per_slice", [1_000_000, 4, 1])
-def test_scan_kinds(spark, rows_per_slice):
+@pytest.mark.parametrize("rows_per_slice,n", [(1_000_000, 400), (4, 400), (1, 400), (300, 2500)])
+def test_scan_kinds(spark, rows_per_slice, n):
+    # With 300 rows per slice the hot key is found from a sample (fraction 2/3).
     rng = random.Random(rows_per_slice)
-    rows = [(k, pos, rng.randint(-50, 50)) for pos in range(1, 400) for k in [rng.choice([1, 1, 1, 2, 3])]]
+    rows = [(k, pos, rng.randint(-50, 50)) for pos in range(1, n) for k in [rng.choice([1, 1, 1, 2, 3])]]
     rows = [(k, pos, v if rng.random() > 0.1 else None) for k, pos, v in rows]
     df = spark.createDataFrame(rows, "k bigint, pos bigint, v bigint")
     out = keyed_scan(

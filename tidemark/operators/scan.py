@@ -6,9 +6,10 @@ value seen so far. A plain ``Window.partitionBy(key)`` sends every event of a
 key to one task, so a key holding a third of the data would run in one task.
 
 :func:`keyed_scan` instead counts events per key first. Keys with more than
-``rows_per_slice`` events are cut into slices of their order position, each
-sliced key is scanned per (key, slice) in parallel, and the slice borders are
-stitched together through a summary with one row per slice. The number of
+``rows_per_slice`` events (estimated from a small seeded sample) are cut into
+slices of their order position, each sliced key is scanned per (key, slice)
+in parallel, and the slice borders are stitched together through a summary
+with one row per slice. The number of
 sliced keys is at most ``rows / rows_per_slice`` and the summary has at most
 twice that many rows, so both stay small however the data grows; Spark's
 adaptive execution broadcasts them when they are small enough. Ordinary keys
@@ -23,6 +24,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_SLICE = 2_000_000
+# Expected sampled rows of a key at the slicing threshold, and the seed.
+SAMPLE_PER_SLICE = 200
+SAMPLE_SEED = 17
 
 
 @dataclass(frozen=True)
@@ -100,15 +104,25 @@ def keyed_scan(
     if slices is not None:
         sliced = base.withColumn("_slice", F.col(slices)) if slices != "_slice" else base
     else:
+        # Hot keys are found from a seeded sample that gives a key at the
+        # threshold about SAMPLE_PER_SLICE sampled rows. The sample only
+        # decides how work is spread, never the result: positions outside the
+        # sampled range fall into the first or last slice.
+        fraction = min(1.0, SAMPLE_PER_SLICE / rows_per_slice)
+        sampled = base if fraction >= 1.0 else base.sample(fraction=fraction, seed=SAMPLE_SEED)
         sizes = (
-            base.groupBy(*key)
-            .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_lo"), F.max("_pos").alias("_hi"))
+            sampled.groupBy(*key)
+            .agg(
+                (F.count(F.lit(1)) / F.lit(fraction)).alias("_n"),
+                F.min("_pos").alias("_lo"),
+                F.max("_pos").alias("_hi"),
+            )
             .where(F.col("_n") > rows_per_slice)
         )
         count = F.ceil(F.col("_n") / F.lit(rows_per_slice))
         span = F.col("_hi") - F.col("_lo") + F.lit(1.0)
-        slice_of = F.least(
-            F.floor((F.col("_pos") - F.col("_lo")) / span * count), count - 1
+        slice_of = F.greatest(
+            F.least(F.floor((F.col("_pos") - F.col("_lo")) / span * count), count - 1), F.lit(0)
         ) + 1
         sliced = (
             base.join(sizes, on=key, how="left")
