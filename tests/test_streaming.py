@@ -123,3 +123,29 @@ def test_dropped_rows_are_counted(spark, tmp_path):
     query = jobs.item_window_counts(line_files(spark, src, 1), f"{out}/counts", f"{out}/checkpoint")
     query.awaitTermination()
     assert sum(dropped for _, dropped in dropped_by_watermark(query)) == 1
+
+
+def test_deadline_status_resumes_from_checkpoint(spark, tmp_path):
+    chunks = [
+        [(1, f"5,create,{T0}"), (2, f"6,create,{T0 + 10}"), (3, f"7,pay,{T0 + 11}")],
+        [(4, f"5,pay,{T0 + 300}"), (5, f"7,create,{T0 + 20}")],
+        [(6, f"8,create,{T0 + 700}"), (7, f"6,pay,{T0 + 900}")],
+        [(8, f"8,pay,{T0 + 1000}"), (9, "-1,end,4102444800")],
+    ]
+    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
+    for i, chunk in enumerate(chunks):
+        _write_chunk(once, i, chunk)
+    jobs.deadline_status(line_files(spark, once, 1), f"{once}-out", f"{once}-ck").awaitTermination()
+    for i, chunk in enumerate(chunks[:2]):
+        _write_chunk(twice, i, chunk)
+    jobs.deadline_status(line_files(spark, twice, 1), f"{twice}-out", f"{twice}-ck").awaitTermination()
+    for i, chunk in enumerate(chunks[2:], start=2):
+        _write_chunk(twice, i, chunk)
+    jobs.deadline_status(line_files(spark, twice, 1), f"{twice}-out", f"{twice}-ck").awaitTermination()
+
+    def verdicts(path):
+        return sorted((r.order_id, r.status) for r in _read(spark, path).collect())
+
+    assert verdicts(f"{once}-out") == verdicts(f"{twice}-out") == [
+        (5, "paid"), (6, "timeout"), (8, "paid"),
+    ]
