@@ -29,6 +29,8 @@ from tidemark.llm.text import bytes_of, mixed, prefix_hash, signed, slices, span
 PIECE = 50
 #: Surroundings that one index holds, in bytes, and how many one anchor may bring to it.
 INDEX_BYTES, INDEX_KINDS = 1 << 20, 2000
+#: Bytes that the first sort of an index compares.
+FIRST_STEP = 5
 _PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -61,23 +63,23 @@ def match_lengths(data: np.ndarray, ends: np.ndarray, group: np.ndarray) -> np.n
     at = np.arange(n)
     room = ends - at
 
-    def dense(order: np.ndarray, new: np.ndarray) -> np.ndarray:
+    def dense(order: np.ndarray, key: np.ndarray) -> np.ndarray:
         out = np.empty(n, dtype=np.int64)
-        out[order] = np.cumsum(new)
+        out[order] = np.cumsum(np.diff(key[order], prepend=-1) != 0)
         return out
 
-    key = (group.astype(np.int64) << 9) + data + 1
-    ranks = [np.unique(key, return_inverse=True)[1].astype(np.int64) + 1]
-    step, order = 1, at
-    while True:  # ranks of the first 1, 2, 4, ... bytes; a string's end is less than any byte
-        rank = ranks[-1]
-        later = np.where(room > step, rank[np.minimum(at + step, n - 1)], 0)
-        key = rank * (n + 1) + later
-        order = np.argsort(key, kind="stable")
+    key = group.astype(np.int64)  # at most 16 bits, as every string of an index is long
+    for k in range(FIRST_STEP):
+        key = key << 8 | np.where(room > k, data[np.minimum(at + k, n - 1)], 0)
+    order = np.argsort(key)
+    ranks, step = [dense(order, key)], FIRST_STEP
+    while step < room.max():  # ranks of the first 5, 10, 20, ... bytes; a string's end is less than any byte
+        later = np.where(room > step, ranks[-1][np.minimum(at + step, n - 1)], 0)
+        key = ranks[-1] * (n + 1) + later
+        order = np.argsort(key)
+        ranks.append(dense(order, key))
         step *= 2
-        ranks.append(dense(order, np.diff(key[order], prepend=-1) != 0))
-        if step >= room.max():
-            break
+    order = np.argsort(ranks[-1], kind="stable")  # equal strings in the order of the text
 
     # a run of the transform ends where the byte before the suffix changes
     before = np.where(at > 0, data[at - 1].astype(np.int64), -1)
@@ -89,10 +91,10 @@ def match_lengths(data: np.ndarray, ends: np.ndarray, group: np.ndarray) -> np.n
     def common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         size = np.zeros(len(a), dtype=np.int64)
         most = np.minimum(room[a], room[b])
-        for k in range(len(ranks) - 1, -1, -1):
-            on = size + (1 << k) <= most
+        steps = [(FIRST_STEP << k, ranks[k]) for k in range(len(ranks) - 1, -1, -1)] + [(1, data)] * (FIRST_STEP - 1)
+        for step, rank in steps:
             x, y = np.minimum(a + size, n - 1), np.minimum(b + size, n - 1)
-            size += np.where(on & (ranks[k][x] == ranks[k][y]), 1 << k, 0)
+            size += np.where((size + step <= most) & (rank[x] == rank[y]), step, 0)
         return np.where(group[a] == group[b], size, 0)
 
     best = np.zeros(n, dtype=np.int64)
