@@ -103,7 +103,7 @@ def test_random_against_loops(spark, seed, rows_per_slice):
         return [r[:n] for r in seconds(d.drop("message"), "first_fail_ts", "last_fail_ts")]
 
     assert strip(logins.rapid_failures(df, rows_per_slice=rows_per_slice), 4) == brute_rapid(rows)
-    assert strip(logins.failure_sequence(df, rows_per_slice=rows_per_slice), 4) == brute_sequence(rows)
+    assert strip(logins.failure_sequence(df, bucket_reaches=1 if rows_per_slice < 10 else 6), 4) == brute_sequence(rows)
     assert strip(logins.failure_bursts(df, rows_per_slice=rows_per_slice), 5) == brute_bursts(rows)
 
 

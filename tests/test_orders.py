@@ -4,8 +4,10 @@ against brute-force loops, with and without hot-key slicing."""
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import T0, brute_deadline, brute_match, orders_df, seconds
 from tidemark.operators import orders
@@ -81,7 +83,7 @@ def _random_orders(seed, n=500, order_count=8):
 def test_random_against_loops(spark, seed, rows_per_slice):
     rows = _random_orders(seed)
     df = orders_df(spark, rows)
-    got = [r[:5] for r in seconds(orders.payment_match(df, rows_per_slice=rows_per_slice).drop("message"), "create_ts", "pay_ts")]
+    got = [r[:5] for r in seconds(orders.payment_match(df, bucket_reaches=1 if rows_per_slice < 10 else 6).drop("message"), "create_ts", "pay_ts")]
     assert got == brute_match(rows)
     for grace in (0, 8, None):
         got = [r[:4] for r in seconds(orders.deadline_status(df, 600, grace).drop("message"), "create_ts", "pay_ts")]
@@ -93,3 +95,16 @@ def test_timeout_rate_hourly(spark):
     matches = orders.payment_match(orders_df(spark, rows))
     got = seconds(orders.timeout_rate_hourly(matches), "hour_start")
     assert got == [(T0, 2, 1, 1, 0.5), (T0 + 3600, 1, 0, 1, 1.0)]
+
+
+def test_many_events_of_one_order_in_one_bucket(spark):
+    """200,000 events of one order within ten minutes: each creation finds its payment in linear time."""
+    events = spark.range(200_000).select(
+        F.col("id").alias("seq"), F.lit(1).cast("bigint").alias("order_id"),
+        F.when(F.col("id") % 2 == 0, "create").otherwise("pay").alias("event_type"),
+        F.timestamp_micros(F.lit(T0 * 1_000_000) + F.col("id") * 1000).alias("ts"),
+    )
+    began = time.monotonic()
+    found = orders.payment_match(events).where("status = 'paid' and unix_micros(pay_ts) - unix_micros(create_ts) = 1000")
+    assert found.count() == 100_000
+    assert time.monotonic() - began < 60

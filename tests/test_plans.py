@@ -3,6 +3,8 @@ before the shuffle, and scans read only the columns they need."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tidemark.plans import queries
@@ -36,3 +38,26 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert "ReadSchema: struct<seq:bigint,line:string>" in plan
     lag = _plan(queries.event_lag_quantiles(spark, sf0001))
     assert "ReadSchema: struct<seq:bigint,arrived_at:timestamp,line:string>" in lag
+
+
+@pytest.mark.parametrize(
+    "name,exchange",
+    [
+        ("login_rapid_failures", "user_id#, _slice#"), ("login_failure_sequence", "user_id#, _bucket#"),
+        ("login_failure_bursts", "user_id#, _slice#"), ("order_payment_match", "order_id#, _bucket#"),
+        ("late_lines", "table_name#, _slice#"),
+    ],
+)
+def test_events_of_a_hot_key_are_dealt_by_key_and_range(spark, sf0001, name, exchange):
+    """Also when no side of a join is small enough to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = re.sub(r"#[0-9]+L?", "#", _plan(getattr(queries, name)(spark, sf0001)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    lines = [x.strip(" :+-") for x in plan.splitlines()]
+    windows = [i for i, x in enumerate(lines) if f"windowspecdefinition({exchange}, " in x]
+    assert windows
+    below = next(x for x in lines[windows[-1] :] if x.startswith("Exchange"))
+    assert f"hashpartitioning({exchange}" in below

@@ -2,23 +2,25 @@
 
 Input columns: ``seq``, ``user_id``, ``ip``, ``event_type``, ``ts``. A failure
 is ``event_type == "fail"`` exactly; ``FAIL`` and ``Fail`` are other events.
-Every detector is a keyed ordered scan (see :mod:`tidemark.operators.scan`)
-followed by column expressions, so a user with a huge share of the events
-is spread over many tasks.
+Every detector scans each user's events in order, in slices or time buckets (see
+:mod:`tidemark.operators.scan`), so a user with a huge share of the events is
+spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import MICROS_PER_SECOND
 from tidemark.operators.scan import (
+    DEFAULT_BUCKET_REACHES,
     DEFAULT_ROWS_PER_SLICE,
     keyed_scan,
     max_before,
     next_,
     prev,
+    time_buckets,
 )
 
 FAIL = "fail"
@@ -72,20 +74,16 @@ def failure_sequence(
     logins: DataFrame,
     within_seconds: int = 10,
     message: str = SEQUENCE_MESSAGE,
-    rows_per_slice: int = DEFAULT_ROWS_PER_SLICE,
+    bucket_reaches: int = DEFAULT_BUCKET_REACHES,
 ) -> DataFrame:
     """Failures immediately preceded, in event time, by a failure less than
     ``within`` earlier. Rows of a user are ordered by ``(ts, seq)`` before
     the failure test, so any event in between breaks the pair."""
     events = logins.withColumn("_fail", _is_fail(F.col("event_type")))
-    scanned = keyed_scan(
-        events,
-        key=["user_id"],
-        order=["ts", "seq"],
-        position=F.unix_micros(F.col("ts")),
-        scans=[prev("_prev", F.struct(F.col("_fail").alias("fail"), F.col("ts").alias("ts")))],
-        rows_per_slice=rows_per_slice,
-    )
+    near = time_buckets(events, "ts", within_seconds * MICROS_PER_SECOND, ahead=False, bucket_reaches=bucket_reaches)
+    ordered = Window.partitionBy("user_id", "_bucket").orderBy("ts", "seq")
+    previous = F.lag(F.struct(F.col("_fail").alias("fail"), F.col("ts").alias("ts"))).over(ordered)
+    scanned = near.withColumn("_prev", previous).where("_own")
     gap = F.unix_micros(F.col("ts")) - F.unix_micros(F.col("_prev.ts"))
     hit = F.col("_fail") & F.col("_prev.fail") & (gap < within_seconds * MICROS_PER_SECOND)
     return scanned.where(hit).select(

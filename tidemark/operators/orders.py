@@ -12,11 +12,11 @@ order's events are ordered by ``(ts, seq)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import MICROS_PER_SECOND
-from tidemark.operators.scan import DEFAULT_ROWS_PER_SLICE, keyed_scan, min_after
+from tidemark.operators.scan import DEFAULT_BUCKET_REACHES, time_buckets
 
 CREATE = "create"
 PAY = "pay"
@@ -34,7 +34,7 @@ DEADLINE_COLUMNS = ("order_id", "create_ts", "pay_ts", "status", "message")
 def payment_match(
     orders: DataFrame,
     within_seconds: int = 600,
-    rows_per_slice: int = DEFAULT_ROWS_PER_SLICE,
+    bucket_reaches: int = DEFAULT_BUCKET_REACHES,
 ) -> DataFrame:
     """One row per ``create``: its first later ``pay`` and whether it was in time.
 
@@ -47,14 +47,15 @@ def payment_match(
         F.col("event_type") == PAY,
         F.struct(us.alias("us"), F.col("seq").alias("seq"), F.col("ts").alias("ts")),
     )
-    scanned = keyed_scan(
-        orders,
-        key=["order_id"],
-        order=["ts", "seq"],
-        position=us,
-        scans=[min_after("_pay", pay_pos)],
-        rows_per_slice=rows_per_slice,
+    near = time_buckets(
+        orders.where(F.col("event_type").isin(CREATE, PAY)).withColumn("_pay_pos", pay_pos),
+        "ts", within_seconds * MICROS_PER_SECOND, ahead=True, bucket_reaches=bucket_reaches,
+        copied=F.col("event_type") == PAY,
     )
+    # backwards in time, the earliest payment seen so far is the next one
+    later = Window.partitionBy("order_id", "_bucket").orderBy(F.col("ts").desc(), F.col("seq").desc())
+    first_pay = F.min("_pay_pos").over(later.rowsBetween(Window.unboundedPreceding, -1))
+    scanned = near.withColumn("_pay", first_pay).where("_own")
     creates = scanned.where(F.col("event_type") == CREATE)
     in_time = F.coalesce(
         F.col("_pay.us") < us + F.lit(within_seconds * MICROS_PER_SECOND), F.lit(False)

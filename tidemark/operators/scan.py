@@ -5,15 +5,12 @@ order: the previous event, the next event matching a predicate, the largest
 value seen so far. A plain ``Window.partitionBy(key)`` sends every event of a
 key to one task, so a key holding a third of the data would run in one task.
 
-:func:`keyed_scan` instead counts events per key first. Keys with more than
-``rows_per_slice`` events (estimated from a small seeded sample) are cut into
-slices of their order position, each sliced key is scanned per (key, slice)
-in parallel, and the slice borders are stitched together through a summary
-with one row per slice. The number of
-sliced keys is at most ``rows / rows_per_slice`` and the summary has at most
-twice that many rows, so both stay small however the data grows; Spark's
-adaptive execution broadcasts them when they are small enough. Ordinary keys
-take the plain window path, and their rows never meet the summary.
+* :func:`keyed_scan` cuts all events into equal ranges of their order position,
+  scans each (key, range) by itself and carries what the next ranges need in a
+  summary with one row per key and range.
+* :func:`time_buckets` is for detectors that only look a fixed time away. It
+  groups by key and time bucket and copies the rows near a border into the
+  neighbouring bucket, so one shuffle is enough.
 """
 
 from __future__ import annotations
@@ -24,9 +21,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_SLICE = 2_000_000
-# Expected sampled rows of a key at the slicing threshold, and the seed.
-SAMPLE_PER_SLICE = 200
-SAMPLE_SEED = 17
+# Bucket length as a multiple of the time that a detector looks away.
+DEFAULT_BUCKET_REACHES = 6
+
+
+def time_buckets(
+    df: DataFrame, ts: str, reach_us: int, ahead: bool, bucket_reaches: int, copied: Column | None = None
+) -> DataFrame:
+    """Add ``_bucket`` and ``_own`` so that rows see ``reach_us`` beyond their bucket.
+
+    Each row is in its own bucket (``_own`` true). With ``ahead``, rows less than
+    ``reach_us`` after a bucket's end are copied into it, otherwise rows up to
+    ``reach_us`` before its start. ``copied`` limits which rows are copied. A bucket
+    is ``bucket_reaches`` times as long as the reach.
+    """
+    if bucket_reaches < 1:
+        raise ValueError("a bucket must be at least as long as the reach")
+    length = bucket_reaches * reach_us
+    us = F.unix_micros(F.col(ts))
+    place = F.pmod(us, F.lit(length))
+    own = ((us - place) / F.lit(length)).cast("bigint")
+    near, other = (place < reach_us, own - 1) if ahead else (place >= length - reach_us, own + 1)
+    if copied is not None:
+        near &= copied
+    both = df.withColumn("_home", own).withColumn("_bucket", F.explode(F.when(near, F.array(own, other)).otherwise(F.array(own))))
+    return both.withColumn("_own", F.col("_bucket") == F.col("_home")).drop("_home")
 
 
 @dataclass(frozen=True)
@@ -79,14 +98,15 @@ def keyed_scan(
     """Add one column per ``scans`` entry, computed in ``order`` within ``key``.
 
     ``position`` is a numeric column that never decreases along ``order``
-    (such as ``seq`` or the event time in microseconds); slices are equal
-    ranges of it. With ``strict`` and a single order column, "earlier" and
-    "later" exclude rows with an equal order value (a range frame); otherwise
-    rows are taken in order and ties are broken by the window sort.
+    (such as ``seq`` or the event time in microseconds). Its whole extent is cut
+    into equal slices, one for every ``rows_per_slice`` rows, which takes a first
+    pass over the input for its bounds. With ``strict`` and a single order column,
+    "earlier" and "later" exclude rows with an equal order value (a range frame);
+    otherwise rows are taken in order and ties are broken by the window sort.
 
     ``keep_slices`` keeps the slice column ``_slice`` in the output; a later
     scan over the same key and order can pass ``slices="_slice"`` to reuse
-    it, which skips counting keys again and keeps the data where the first
+    it, which skips the pass for bounds and keeps the data where the first
     scan's shuffle put it.
     """
     for s in scans:
@@ -104,39 +124,19 @@ def keyed_scan(
     if slices is not None:
         sliced = base.withColumn("_slice", F.col(slices)) if slices != "_slice" else base
     else:
-        # Hot keys are found from a seeded sample that gives a key at the
-        # threshold about SAMPLE_PER_SLICE sampled rows. The sample only
-        # decides how work is spread, never the result: positions outside the
-        # sampled range fall into the first or last slice.
-        fraction = min(1.0, SAMPLE_PER_SLICE / rows_per_slice)
-        sampled = base if fraction >= 1.0 else base.sample(fraction=fraction, seed=SAMPLE_SEED)
-        sizes = (
-            sampled.groupBy(*key)
-            .agg(
-                (F.count(F.lit(1)) / F.lit(fraction)).alias("_n"),
-                F.min("_pos").alias("_lo"),
-                F.max("_pos").alias("_hi"),
-            )
-            .where(F.col("_n") > rows_per_slice)
-        )
-        count = F.ceil(F.col("_n") / F.lit(rows_per_slice))
-        span = F.col("_hi") - F.col("_lo") + F.lit(1.0)
-        slice_of = F.greatest(
-            F.least(F.floor((F.col("_pos") - F.col("_lo")) / span * count), count - 1), F.lit(0)
-        ) + 1
-        sliced = (
-            base.join(sizes, on=key, how="left")
-            .withColumn("_slice", F.when(F.col("_n").isNull(), F.lit(0)).otherwise(slice_of).cast("bigint"))
-            .drop("_n", "_lo", "_hi")
-        )
+        bounds = base.agg(F.min("_pos").alias("low"), F.max("_pos").alias("high"), F.count(F.lit(1)).alias("n")).first()
+        low, count = bounds.low or 0.0, max(1, -(-bounds.n // rows_per_slice))
+        width = ((bounds.high or 0.0) - low) / count or 1.0
+        # rows of a later read beyond the bounds fall into the first or last slice
+        slice_of = F.least(F.greatest(F.floor((F.col("_pos") - low) / width), F.lit(0)), F.lit(count - 1))
+        sliced = base.withColumn("_slice", slice_of.cast("bigint"))
 
     ordered = Window.partitionBy(*key, "_slice").orderBy(*order)
-    if strict:
-        before = ordered.rangeBetween(Window.unboundedPreceding, -1)
-        after = ordered.rangeBetween(1, Window.unboundedFollowing)
-    else:
-        before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-        after = ordered.rowsBetween(1, Window.unboundedFollowing)
+    # "after" runs backwards, since a frame that ends at the last row is computed anew for each row
+    backwards = Window.partitionBy(*key, "_slice").orderBy(*[F.col(c).desc() for c in order])
+    frame = (Window.unboundedPreceding, -1)
+    before = ordered.rangeBetween(*frame) if strict else ordered.rowsBetween(*frame)
+    after = backwards.rangeBetween(*frame) if strict else backwards.rowsBetween(*frame)
 
     local = sliced.withColumn("_first", F.lag(F.lit(1)).over(ordered).isNull())
     local = local.withColumn("_last", F.lead(F.lit(1)).over(ordered).isNull())
@@ -151,7 +151,7 @@ def keyed_scan(
         else:
             local = local.withColumn(f"_l{i}", F.min(v).over(after))
 
-    # Border facts of every slice of a sliced key, then carried across slices.
+    # Border facts of every slice of a key, then carried across slices.
     order_key = F.struct(*[F.col(c) for c in order])
     summary_aggs = []
     for i, s in enumerate(scans):
@@ -167,8 +167,9 @@ def keyed_scan(
     # Taken from the windowed rows, which are already partitioned by
     # (key, slice): the summary reuses their shuffle instead of reading and
     # parsing the input once more.
-    summary = local.where(F.col("_slice") > 0).groupBy(*key, "_slice").agg(*summary_aggs)
+    summary = local.groupBy(*key, "_slice").agg(*summary_aggs)
     across = Window.partitionBy(*key).orderBy("_slice")
+    across_back = Window.partitionBy(*key).orderBy(F.col("_slice").desc())
     carries = []
     for i, s in enumerate(scans):
         v = F.col(f"_s{i}")
@@ -179,7 +180,7 @@ def keyed_scan(
         elif s.kind == "max_before":
             carries.append(F.max(v).over(across.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_c{i}"))
         else:
-            carries.append(F.min(v).over(across.rowsBetween(1, Window.unboundedFollowing)).alias(f"_c{i}"))
+            carries.append(F.min(v).over(across_back.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_c{i}"))
     carry = summary.select(*key, "_slice", *carries)
 
     joined = local.join(carry, on=[*key, "_slice"], how="left")
