@@ -88,3 +88,21 @@ def test_approx_hot_urls_bounds(spark, sf001):
         for url, c in exact_counts.items():
             if c > sixth + 2 * e:
                 assert url in shown
+
+
+def test_any_mergeable_aggregate(spark):
+    rows = [(1, 1, 10, 0, "pv", T0), (2, 2, 10, 0, "pv", T0 + 299), (3, 9, 10, 0, "pv", T0 + 301), (4, 5, 11, 0, "pv", T0 + 3600)]
+    found = windows.sliding_aggregates(
+        behavior_df(spark, rows), ["item_id"], 600, 300, {"most": (F.max("user_id"), F.max), "total": (F.sum("user_id"), F.sum)}
+    )
+    assert seconds(found, "window_end") == [
+        (10, T0 + 300, 2, 3), (10, T0 + 600, 9, 12), (10, T0 + 900, 9, 9), (11, T0 + 3900, 5, 5), (11, T0 + 4200, 5, 5),
+    ]
+
+
+def test_windows_are_built_after_the_last_shuffle(spark, sf0001):
+    """Only a copy for a neighbouring stretch of time is made before it."""
+    plan = queries.url_window_counts(spark, sf0001)._jdf.queryExecution().executedPlan().toString().splitlines()
+    copies = [i for i, x in enumerate(plan) if "Generate explode(sequence(" in x]
+    shuffles = [i for i, x in enumerate(plan) if "Exchange" in x]
+    assert copies and copies[0] < shuffles[0]  # plans print the last step first

@@ -1,16 +1,18 @@
-"""Sliding event-time window counts, computed through panes.
+"""Sliding event-time window aggregates, computed through panes.
 
 A window is ``[end - size, end)`` for every ``end`` that is a multiple of the
 slide, aligned to the epoch. Instead of copying every event into each of its
-``size / slide`` windows, events are first counted per key and pane (one
-slide long) with a map-side partial aggregate, and only those pane counts
-are fanned out to the windows that contain them. A hot key then costs one
-pane row per slide and task instead of one row per event and window, and
-both shuffles are keyed by (key, time), so no single key lands in one task.
+``size / slide`` windows, events are first aggregated per key and pane (one
+slide long), map-side first. The panes are then dealt by key and a stretch of
+time several windows long, and only inside those tasks merged into windows. A
+hot key spreads over its stretches, and nothing is copied ``size / slide`` times
+before a shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,44 +25,71 @@ def _pane_index(ts: Column, slide_us: int) -> Column:
     return ((micros - F.pmod(micros, F.lit(slide_us))) / F.lit(slide_us)).cast("bigint")
 
 
-def sliding_counts(
+# Window lengths in one stretch of time, whose windows one task builds per key.
+WINDOWS_PER_STRETCH = 6
+
+# An aggregate of events, and how its values for parts of a window are merged.
+Mergeable = tuple[Column, Callable[[str], Column]]
+
+
+def _checked_panes(size_seconds: int, slide_seconds: int) -> int:
+    if size_seconds <= 0 or slide_seconds <= 0 or size_seconds % slide_seconds:
+        raise ValueError("window size must be a positive multiple of the slide")
+    return size_seconds // slide_seconds
+
+
+def _merge_panes(per_pane: DataFrame, keys: list[str], panes: int, merges: dict[str, Column]) -> DataFrame:
+    """Windows of ``panes`` panes from rows with ``_pane``: ``keys``, ``_end`` and ``merges``."""
+    length = WINDOWS_PER_STRETCH * panes
+    first, last = F.col("_pane") + 1, F.col("_pane") + panes
+    stretches = F.array_distinct(F.array(F.floor(first / length), F.floor(last / length)))  # one or two
+    dealt = per_pane.withColumn("_stretch", F.explode(stretches)).repartition(*keys, "_stretch")
+    low = F.greatest(first, F.col("_stretch") * length)
+    high = F.least(last, F.col("_stretch") * length + (length - 1))
+    each = dealt.withColumn("_end", F.explode(F.sequence(low, high)))
+    merged = each.groupBy(*keys, "_stretch", "_end").agg(*[m.alias(name) for name, m in merges.items()])
+    return merged.drop("_stretch")
+
+
+def sliding_aggregates(
     events: DataFrame,
-    key: str,
+    keys: list[str],
     size_seconds: int,
     slide_seconds: int,
+    aggregates: dict[str, Mergeable],
     ts: str = "ts",
-    cnt: str = "cnt",
 ) -> DataFrame:
-    """Events per ``key`` and sliding window: ``key``, ``window_end``, ``cnt``.
+    """``keys``, ``window_end`` and any mergeable ``aggregates`` per sliding window.
 
-    Only non-empty (key, window) pairs appear. ``size_seconds`` must be a
-    whole multiple of ``slide_seconds``; tumbling windows have them equal.
+    Each aggregate is a pair: the expression over events, and the function that
+    merges its values, such as ``(F.max("delay"), F.max)`` or
+    ``(F.count("*"), F.sum)``. A mean is a merged sum over a merged count. Only
+    non-empty windows appear. ``size_seconds`` must be a whole multiple of
+    ``slide_seconds``; tumbling windows have them equal.
     """
-    if size_seconds <= 0 or slide_seconds <= 0 or size_seconds % slide_seconds:
-        raise ValueError("window size must be a positive multiple of the slide")
-    panes_per_window = size_seconds // slide_seconds
+    panes = _checked_panes(size_seconds, slide_seconds)
     slide_us = slide_seconds * MICROS_PER_SECOND
-    per_pane = events.groupBy(
-        F.col(key), _pane_index(F.col(ts), slide_us).alias("_pane")
-    ).agg(F.count(F.lit(1)).alias("_pane_cnt"))
-    if panes_per_window == 1:
-        fanned = per_pane.select(
-            key, (F.col("_pane") + 1).alias("_end"), F.col("_pane_cnt")
-        )
-    else:
-        fanned = per_pane.select(
-            key,
-            F.explode(
-                F.sequence(F.col("_pane") + 1, F.col("_pane") + panes_per_window)
-            ).alias("_end"),
-            "_pane_cnt",
-        )
-        fanned = fanned.groupBy(key, "_end").agg(F.sum("_pane_cnt").alias("_pane_cnt"))
-    return fanned.select(
-        key,
-        F.timestamp_micros(F.col("_end") * F.lit(slide_us)).alias("window_end"),
-        F.col("_pane_cnt").cast("bigint").alias(cnt),
+    per_pane = events.groupBy(*keys, _pane_index(F.col(ts), slide_us).alias("_pane")).agg(
+        *[made.alias(name) for name, (made, _) in aggregates.items()]
     )
+    if panes == 1:
+        merged = per_pane.withColumn("_end", F.col("_pane") + 1)
+    else:
+        merged = _merge_panes(per_pane, keys, panes, {name: merge(name) for name, (_, merge) in aggregates.items()})
+    end = F.timestamp_micros(F.col("_end") * F.lit(slide_us)).alias("window_end")
+    return merged.select(*keys, end, *aggregates)
+
+
+def sliding_counts(
+    events: DataFrame,
+    key: str,
+    size_seconds: int,
+    slide_seconds: int,
+    ts: str = "ts",
+    cnt: str = "cnt",
+) -> DataFrame:
+    """Events per ``key`` and sliding window: ``key``, ``window_end``, ``cnt``."""
+    return sliding_aggregates(events, [key], size_seconds, slide_seconds, {cnt: (F.count(F.lit(1)), F.sum)}, ts)
 
 
 def tumbling_counts(events: DataFrame, key: str, size_seconds: int, ts: str = "ts") -> DataFrame:
@@ -108,10 +137,8 @@ def approx_sliding_top_n(
     """
     if not 0 < epsilon < 1:
         raise ValueError("epsilon must lie in (0, 1)")
-    if size_seconds <= 0 or slide_seconds <= 0 or size_seconds % slide_seconds:
-        raise ValueError("window size must be a positive multiple of the slide")
     kept_per_pane = int(1 / epsilon)
-    panes_per_window = size_seconds // slide_seconds
+    panes_per_window = _checked_panes(size_seconds, slide_seconds)
     slide_us = slide_seconds * MICROS_PER_SECOND
     per_pane = events.groupBy(
         F.col(key), _pane_index(F.col(ts), slide_us).alias("_pane")
@@ -120,12 +147,9 @@ def approx_sliding_top_n(
     kept = per_pane.withColumn("_r", F.row_number().over(by_pane)).where(
         F.col("_r") <= kept_per_pane
     )
-    fanned = kept.select(
-        key,
-        F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + panes_per_window)).alias("_end"),
-        "_pane_cnt",
+    estimates = _merge_panes(
+        kept.drop("_r"), [key], panes_per_window, {"cnt": F.sum("_pane_cnt").cast("bigint")}
     )
-    estimates = fanned.groupBy(key, "_end").agg(F.sum("_pane_cnt").cast("bigint").alias("cnt"))
     estimates = estimates.select(
         key, F.timestamp_micros(F.col("_end") * F.lit(slide_us)).alias("window_end"), "cnt"
     )
