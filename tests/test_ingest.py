@@ -96,3 +96,10 @@ def test_error_summary(spark):
     assert (row.table_name, row.lines, row.valid, row.invalid, row.null_lines) == (
         "behavior_lines", 4, 2, 2, 1,
     )
+
+
+def test_times_after_year_9999_are_kept(spark):
+    """A time in milliseconds by mistake is a far but real time."""
+    df = _lines(spark, ["7,10,1,pv,1772409600000", "7,10,1,pv,9223372036854", "7,10,1,pv,9223372036855"])
+    kept = ing.ingest(df, ing.BEHAVIOR).select("seq", F.unix_seconds("ts").alias("s")).collect()
+    assert sorted(map(tuple, kept)) == [(1, 1772409600000), (2, 9223372036854)]

@@ -11,17 +11,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
-# Whole seconds that a timestamp can hold: years 0001 to 9999.
-MIN_EPOCH_SECONDS = -62_135_596_800
-MAX_EPOCH_SECONDS = 253_402_300_799
+# Whole seconds that a timestamp can hold as 64-bit microseconds, either side of 1970.
+MAX_EPOCH_SECONDS = 9_223_372_036_854
 # The access-log time layout, day first, with a colon before the hour.
 LOG_TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 LOG_TIME_FORMAT = "dd/MM/yyyy:HH:mm:ssX"
 
 
 def epoch_seconds_to_ts(seconds: Column) -> Column:
-    """Whole epoch seconds to a timestamp; null outside years 1 to 9999."""
-    in_range = seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
+    """Whole epoch seconds to a timestamp; null beyond what a timestamp holds."""
+    in_range = seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
     return F.when(in_range, F.timestamp_seconds(seconds))
 
 
