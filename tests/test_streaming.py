@@ -14,8 +14,8 @@ from tests.helpers import T0
 from tidemark.operators import ingest as ing
 from tidemark.operators import logins as batch_logins
 from tidemark.sources.streams import line_files
-from tidemark.streaming import jobs
-from tidemark.streaming.sinks import read_batches
+from tidemark.streaming import detectors, jobs
+from tidemark.streaming.sinks import LATE_SCHEMA, read_batches, write_batch, write_late_counts
 
 _SCHEMA = pa.schema([("seq", pa.int64()), ("arrived_at", pa.timestamp("us", tz="UTC")), ("line", pa.string())])
 
@@ -110,19 +110,42 @@ def test_event_time_detectors_drop_only_late_rows(spark, tmp_path):
     assert paid == {1} and late == {2, 4}
 
 
-def test_dropped_rows_are_counted(spark, tmp_path):
-    from tidemark.streaming.sinks import dropped_by_watermark
-
+def test_every_late_row_is_counted_over_a_long_run(spark, tmp_path):
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    # Five views of one item come two hours late in an early batch, a hundred batches before the end.
     _write_chunk(src, 0, [(1, f"1,10,1,pv,{T0}"), (2, f"1,10,1,pv,{T0 + 7200}")])
     _write_chunk(src, 1, [(3, f"1,10,1,pv,{T0 + 7250}")])
-    # This page view is two hours behind the watermark. Late rows are judged
-    # by the previous batch's watermark, so it comes two batches later.
-    _write_chunk(src, 2, [(4, f"1,10,1,pv,{T0 + 5}")])
-    _write_chunk(src, 3, [(5, f"1,10,1,pv,{T0 + 7300}")])
-    query = jobs.item_window_counts(line_files(spark, src, 1), f"{out}/counts", f"{out}/checkpoint")
+    _write_chunk(src, 2, [(4 + i, f"1,10,1,pv,{T0 + i}") for i in range(5)])
+    for i in range(3, 105):
+        _write_chunk(src, i, [(10 + i, f"1,10,1,pv,{T0 + 7300 + i}")])
+
+    def count(folder):
+        events = ing.ingest(line_files(spark, folder, 1), ing.BEHAVIOR)
+        write_late_counts(events, f"{out}/late", f"{out}/checkpoint", 300, 1).awaitTermination()
+        rows = read_batches(spark, f"{out}/late", LATE_SCHEMA).collect()
+        return {r.batch_id: r.late_rows for r in rows if r.late_rows}, sum(r.rows for r in rows)
+
+    assert count(src) == ({2: 5}, 110)
+    _write_chunk(src, 105, [(500, f"1,10,1,pv,{T0}"), (501, f"1,10,1,pv,{T0 + 9000}")])
+    late, rows = count(src)  # a restart takes up the watermark
+    assert sum(late.values()) == 6 and rows == 112
+
+
+def test_decided_orders_are_forgotten(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    _write_chunk(src, 0, [(i, f"{i},create,{T0}") for i in range(1, 21)])
+    _write_chunk(src, 1, [(30, f"99,other,{T0 + 2000}")])
+    _write_chunk(src, 2, [(31, f"99,other,{T0 + 2001}")])
+    _write_chunk(src, 3, [(32, f"99,other,{T0 + 20_000}")])
+    _write_chunk(src, 4, [(33, f"99,other,{T0 + 20_001}")])
+    events = ing.ingest(line_files(spark, src, 1), ing.ORDER)
+    verdicts = detectors.deadline_status(events, remember_seconds=3600)
+    writer = verdicts.writeStream.foreachBatch(lambda df, i: write_batch(df, f"{out}/rows", i))
+    query = writer.option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
-    assert sum(dropped for _, dropped in dropped_by_watermark(query)) == 1
+    kept = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert max(kept) >= 20 and kept[-1] <= 1
+    assert _read(spark, f"{out}/rows").count() == 20
 
 
 def test_deadline_status_resumes_from_checkpoint(spark, tmp_path):
