@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tidemark.__main__ import available, main
 from tidemark.plans import queries
 
@@ -19,3 +21,11 @@ def test_runs_a_query(spark, sf0001, tmp_path):
     written = spark.read.parquet(out)
     assert written.columns == ["window_end", "rank", "item_id", "cnt"]
     assert written.count() == queries.hot_items(spark, sf0001).count()
+
+
+def test_a_failed_query_leaves_the_old_output(spark, odd, tmp_path):
+    out = str(tmp_path / "events")
+    spark.range(3).write.parquet(out)
+    with pytest.raises(Exception, match="malformed line in behavior_lines at seq"):
+        main(["ingest_behavior_strict", odd, out])
+    assert spark.read.parquet(out).count() == 3

@@ -3,7 +3,9 @@
     python -m tidemark hot_items /data/lines /out/hot_items
     python -m tidemark --list
 
-The output folder is replaced. Spark settings come from the session
+The output folder is replaced once the whole result has been written to the
+shared checkpoint folder, so a query that fails leaves the old one as it was.
+Spark settings come from the session
 (``spark-submit`` options or ``spark-defaults.conf``).
 """
 
@@ -13,6 +15,7 @@ import argparse
 import inspect
 
 from tidemark.plans import queries
+from tidemark.session import run_dir
 
 
 def available() -> dict:
@@ -46,6 +49,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"tidemark-{args.query}").getOrCreate()
     result = names[args.query](spark, args.folder)
+    staged = run_dir(spark, args.query)
+    result.write.parquet(staged)
+    result = spark.read.schema(result.schema).parquet(staged)
     result.write.mode("overwrite").format(args.format).save(args.output)
     return 0
 

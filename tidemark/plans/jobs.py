@@ -64,17 +64,13 @@ def read_routed(spark: SparkSession, output: str) -> DataFrame:
 
 def order_timeout_pattern_job(spark: SparkSession, lines: DataFrame, paid_output: str, timeout_output: str) -> JobReport:
     """Match creations with payments and write paid and timed-out results to
-    two separate outputs. The matches are computed once and kept for both
-    writes."""
-    matches = orders.payment_match(ing.ingest(lines, ing.ORDER)).persist()
-    try:
-        paid = matches.where(F.col("status") == orders.PAID)
-        late = matches.where(F.col("status") == orders.TIMEOUT)
-        paid.write.mode("overwrite").parquet(paid_output)
-        late.write.mode("overwrite").parquet(timeout_output)
-        total = matches.count()
-    finally:
-        matches.unpersist()
+    two separate outputs, both from one written copy of the matches."""
+    written = run_dir(spark, "payment-matches")
+    route_by_status(orders.payment_match(ing.ingest(lines, ing.ORDER)), written)
+    matches = read_routed(spark, written)
+    for status, output in ((orders.PAID, paid_output), (orders.TIMEOUT, timeout_output)):
+        matches.where(F.col("status") == status).write.mode("overwrite").parquet(output)
+    total = matches.count()
     return JobReport({"paid": paid_output, "timeout": timeout_output}, total, 0)
 
 
