@@ -14,8 +14,8 @@ _TRIM = "regexp_replace({0}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
 # Signed ASCII integers in range, else NULL.
 _INT64 = "(CASE WHEN regexp_full_match({0}, '[+-]?[0-9]+') THEN TRY_CAST({0} AS BIGINT) END)"
 _INT32 = "(CASE WHEN regexp_full_match({0}, '[+-]?[0-9]+') THEN TRY_CAST({0} AS INTEGER) END)"
-# Whole epoch seconds a timestamp can hold (years 1 to 9999).
-_EPOCH_OK = "({0} BETWEEN -62135596800 AND 253402300799)"
+# Whole epoch seconds a timestamp can hold (64-bit microseconds).
+_EPOCH_OK = "({0} BETWEEN -9223372036854 AND 9223372036854)"
 
 
 def _t(i: int) -> str:
@@ -370,7 +370,31 @@ SELECT seq, 'hotitems' AS topic, NULL::BLOB AS key, encode(line) AS value
 FROM behavior_lines WHERE line IS NOT NULL
 """
 
+_HOUR_WINDOWS = "to_timestamp((epoch_us(ts) // 300000000 + i) * 300) AS window_end"
+CATEGORY_WINDOW_COUNTS_SQL = _with(BEHAVIOR_PARSED_CTE) + f"""
+SELECT category_id, {_HOUR_WINDOWS}, count(*)::BIGINT AS cnt
+FROM page_view_events, range(1, 13) r(i) GROUP BY ALL
+"""
+VISITORS_HOURLY_SQL = _with(BEHAVIOR_PARSED_CTE) + """,
+visits AS (SELECT *, to_timestamp(epoch_us(ts) // 3600000000 * 3600) AS hour_start FROM page_view_events)
+SELECT hour_start, count(*)::BIGINT AS page_views, count(DISTINCT user_id)::BIGINT AS visitors,
+  count(DISTINCT user_id) FILTER (NOT EXISTS (
+    SELECT 1 FROM visits e WHERE e.user_id = v.user_id AND e.hour_start < v.hour_start))::BIGINT AS new_visitors
+FROM visits v GROUP BY hour_start
+"""
+LOGIN_FAILURES_BY_ADDRESS_SQL = _with(LOGIN_PARSED_CTE) + f""",
+placed AS (
+  SELECT ip, user_id, {_HOUR_WINDOWS} FROM login_events, range(1, 13) r(i) WHERE event_type = 'fail'),
+spread AS (SELECT user_id, window_end, count(DISTINCT ip) AS ips FROM placed GROUP BY ALL)
+SELECT ip, window_end, count(*)::BIGINT AS failures, count(DISTINCT user_id)::BIGINT AS accounts,
+  max(ips)::BIGINT AS max_account_ips
+FROM placed JOIN spread USING (user_id, window_end) GROUP BY ip, window_end
+"""
+
 ORACLE_SQL = {
+    "category_window_counts": CATEGORY_WINDOW_COUNTS_SQL,
+    "visitors_hourly": VISITORS_HOURLY_SQL,
+    "login_failures_by_address": LOGIN_FAILURES_BY_ADDRESS_SQL,
     "ingest_behavior": INGEST_BEHAVIOR_SQL,
     "ingest_access_log": INGEST_ACCESS_LOG_SQL,
     "ingest_logins": INGEST_LOGINS_SQL,

@@ -1,7 +1,8 @@
 """Named batch queries over a folder of line tables.
 
 Each function takes ``(spark, folder)``, reads the tables it needs from
-``folder`` and returns a lazy DataFrame; nothing runs until an action.
+``folder`` and returns a lazy DataFrame. Only scans in arrival order first read
+their input's bounds.
 Defaults: 1 h windows every 5 min and the
 top 3 for items, 10 min windows every 5 s and the top 5 for URLs, 2 s for
 rapid failures and bursts, 10 s for failure sequences and 10 min for orders.
@@ -11,9 +12,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import MICROS_PER_SECOND, floor_to_step
 from tidemark.operators import ingest as ing
 from tidemark.operators import lateness, logins, orders, ranking, windows
 from tidemark.sources.tables import LINE_TABLES, read_lines
@@ -108,6 +110,23 @@ def item_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     return windows.tumbling_counts(page_views(spark, folder), "item_id", 3600)
 
 
+def category_window_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Page views per category in 1 h windows sliding every 5 min."""
+    return windows.sliding_counts(page_views(spark, folder), "category_id", *ITEM_WINDOW)
+
+
+def visitors_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per clock hour: page views, visitors, and visitors never seen before."""
+    hour = floor_to_step(F.col("ts"), 3600).alias("hour_start")
+    each = page_views(spark, folder).groupBy("user_id", hour).agg(F.count(F.lit(1)).alias("n"))
+    first = F.min("hour_start").over(Window.partitionBy("user_id"))  # at most one row per user and hour
+    return each.withColumn("first", first).groupBy("hour_start").agg(
+        F.sum("n").alias("page_views"),
+        F.count(F.lit(1)).alias("visitors"),
+        F.count_if(F.col("first") == F.col("hour_start")).alias("new_visitors"),
+    )
+
+
 def item_mean_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Page views per item and their integer mean time in epoch seconds."""
     return windows.truncated_mean_seconds(page_views(spark, folder), "item_id")
@@ -176,6 +195,21 @@ def login_failure_sequence(spark: SparkSession, folder: str) -> DataFrame:
     return logins.failure_sequence(ingest_logins(spark, folder))
 
 
+def login_failures_by_address(spark: SparkSession, folder: str) -> DataFrame:
+    """Per address and 1 h window every 5 min: failures, accounts tried, and the
+    most addresses that any of these accounts failed from."""
+    failed = ingest_logins(spark, folder).where(F.col("event_type") == logins.FAIL)
+    pairs = windows.sliding_aggregates(
+        failed, ["ip", "user_id"], *ITEM_WINDOW, {"failures": (F.count(F.lit(1)), F.sum)}
+    )
+    of_account = pairs.groupBy("user_id", "window_end").agg(F.count(F.lit(1)).alias("ips"))
+    return pairs.join(of_account, ["user_id", "window_end"]).groupBy("ip", "window_end").agg(
+        F.sum("failures").alias("failures"),
+        F.count(F.lit(1)).alias("accounts"),
+        F.max("ips").alias("max_account_ips"),
+    )
+
+
 def login_warning_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: rapid-failure warnings, failing addresses and time span."""
     events = ingest_logins(spark, folder)
@@ -237,6 +271,21 @@ def late_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.late_rows(events, "_delay")
 
 
+def source_delay_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per line table and 1 h window every 5 min: events and their arrival delays."""
+    events = _all_valid_events(spark, folder, keep=("arrived_at",))
+    delay = F.unix_micros("arrived_at") - F.unix_micros("ts")
+    found = windows.sliding_aggregates(
+        events, ["table_name"], *ITEM_WINDOW,
+        {"events": (F.count(F.lit(1)), F.sum), "total": (F.sum(delay.cast("decimal(38,0)")), F.sum), "most": (F.max(delay), F.max)},
+    )
+    total = F.col("total").cast("double") / MICROS_PER_SECOND
+    return found.select(
+        "table_name", "window_end", "events", total.alias("total_delay_s"),
+        (total / F.col("events")).alias("mean_delay_s"), (F.col("most") / MICROS_PER_SECOND).alias("max_delay_s"),
+    )
+
+
 def event_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Arrival delay quantiles per line table."""
     return lateness.lag_quantiles(_all_valid_events(spark, folder, keep=("arrived_at",)))
