@@ -8,7 +8,10 @@ many of the notice's shingles it holds.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,8 +87,6 @@ def needed_words(notices: dict[str, str], least: float) -> list[str]:
     For each notice they are in more than ``1 - least`` of its shingles, so a text
     without them cannot hold enough of the rest.
     """
-    import re
-
     out: set[str] = set()
     for text in notices.values():
         words = re.findall(r"[^\W_]+", text.lower())
@@ -94,7 +95,7 @@ def needed_words(notices: dict[str, str], least: float) -> list[str]:
         while grams and len(grams) - len(left) <= (1 - least) * len(grams):
             counts = Counter(w for g in left for w in set(g))
             known = [w for w in counts if w in out and counts[w]]
-            best = max(known or counts, key=lambda w: (counts[w], len(w), w))
+            best = max(known or counts, key=lambda w: (len(w) > 5, counts[w], w))  # long words are rare in other texts
             out.add(best)
             left = {g for g in left if best not in g}
     return sorted(out)
@@ -118,10 +119,9 @@ def license_notices(docs: DataFrame, notices: dict[str, str] | None = None, leas
     if short := [r["license"] for r in rows if not r["notice"]]:
         raise ValueError(f"notices with fewer than {SIZE} words: {short}")
 
-    text = F.lower("text")
-    may = F.lit(False)
-    for word in needed_words(notices, least):
-        may |= F.contains(text, F.lit(word))
+    needed = [F.lit(word) for word in needed_words(notices, least)]
+    # an array of one, so that the text is put in lower case once for all words
+    may = F.exists(F.array(F.lower("text")), lambda text: reduce(or_, [F.contains(text, word) for word in needed]))
     vocabulary = F.array(*[F.lit(x) for x in sorted({x for r in rows for x in r["notice"]})])
     found = docs.where(may).select("doc_id", _shingles(_words(F.col("text"))).alias("all"))
     found = found.where(F.arrays_overlap("all", vocabulary))
