@@ -60,6 +60,9 @@ def edits(passage: np.ndarray, region: np.ndarray, most: int) -> tuple[int, int,
     """
     if len(region) + most < len(passage):
         return most + 1, 0, 0
+    at = region.tobytes().find(passage.tobytes())
+    if at >= 0 and at % region.itemsize == 0:  # unedited
+        return 0, at // region.itemsize, at // region.itemsize + len(passage)
     wide = len(region) - len(passage) + 2 * most + 1
     steps = np.arange(wide)
     # row i holds the costs at region places i - most .. ; place and start travel together
@@ -115,11 +118,15 @@ class Passages:
         item = self.item[entry]
         diagonal = at - self.place[entry] - edges[text] + (1 << 20)
         step = np.maximum(self.most[item], 1)
-        hits = np.stack([text, item, diagonal // step])
-        hits = np.concatenate([hits, hits - np.array([[0], [0], [1]])], axis=1)
-        bands, n = np.unique(hits, axis=1, return_counts=True)
+        pair, band = text * len(self.ids) + item, diagonal // step
+        spread = int(band.max()) + 1
+        # every hit counts in two bands, of which each begins where the one before is half through
+        keys, n = np.unique(np.concatenate([pair * spread + band, pair * spread + band - 1]), return_counts=True)
+        pair, band = np.divmod(keys, spread)
+        text, item = np.divmod(pair, len(self.ids))
+        reached = n >= self.bound[item]
         done: dict[tuple[int, int], int] = {}
-        for text, item, band in bands[:, n >= self.bound[bands[1]]].T.tolist():
+        for text, item, band in zip(text[reached].tolist(), item[reached].tolist(), band[reached].tolist()):
             most, passage = int(self.most[item]), self.codes[item]
             begin = band * max(most, 1) - (1 << 20) + int(edges[text])
             a = max(begin - most, int(edges[text]), done.get((text, item), 0))

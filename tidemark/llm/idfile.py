@@ -40,6 +40,8 @@ def packed(ids: np.ndarray, bits: int) -> bytes:
 
 def unpacked(data: bytes, count: int, bits: int, first: int = 0) -> np.ndarray:
     """``count`` ids from place ``first`` of a packed block."""
+    if bits == 16:
+        return np.frombuffer(data, dtype="<u2", count=count, offset=2 * first).astype(np.uint32)
     raw = np.frombuffer(data + bytes(8), dtype=np.uint8)
     at = (np.arange(first, first + count, dtype=np.int64)) * bits
     byte, shift = at >> 3, (at & 7).astype(np.uint64)
