@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LINE_TABLES = ("behavior_lines", "access_lines", "login_lines", "order_lines")
+LINE_TABLES = ("behavior_lines", "access_lines", "login_lines", "order_lines", "login_records")
 
 
 def _key(row):

@@ -24,6 +24,20 @@ WATERMARK_DELAYS = {
 }
 
 
+def with_latest_seen(events: DataFrame, key: str, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
+    """Add ``_seen``: the greatest event time of the stream ``key`` among the rows
+    that arrived earlier, in microseconds, or null."""
+    return keyed_scan(
+        events,
+        key=[key],
+        order=["seq"],
+        position=F.col("seq"),
+        scans=[max_before("_seen", F.unix_micros(F.col("ts")))],
+        rows_per_slice=rows_per_slice,
+        strict=True,
+    )
+
+
 def late_rows(
     events: DataFrame,
     delay_seconds: int | str,
@@ -37,15 +51,7 @@ def late_rows(
     ``watermark`` and ``behind_s`` (whole seconds, at least 0).
     """
     delay = F.col(delay_seconds) if isinstance(delay_seconds, str) else F.lit(delay_seconds)
-    scanned = keyed_scan(
-        events,
-        key=[key],
-        order=["seq"],
-        position=F.col("seq"),
-        scans=[max_before("_seen", F.unix_micros(F.col("ts")))],
-        rows_per_slice=rows_per_slice,
-        strict=True,
-    )
+    scanned = with_latest_seen(events, key, rows_per_slice)
     watermark_us = F.col("_seen") - delay.cast("bigint") * F.lit(MICROS_PER_SECOND)
     late = scanned.where(F.unix_micros(F.col("ts")) <= watermark_us)
     behind_us = watermark_us - F.unix_micros(F.col("ts"))

@@ -43,26 +43,31 @@ def rapid_failures(
     within_seconds: int = 2,
     message: str = RAPID_MESSAGE,
     rows_per_slice: int = DEFAULT_ROWS_PER_SLICE,
+    order: tuple[str, ...] = ("seq", "ts"),
+    position: Column | None = None,
+    ids: tuple[str, ...] = ("seq",),
 ) -> DataFrame:
     """Failures that arrive right after a failure of the same user, too soon.
 
     Per user in arrival (``seq``) order, a failure whose previous event was a
     failure gives a warning when ``ts < previous.ts + within``. Any other
-    event in between breaks the pair; an earlier timestamp always warns.
+    event in between breaks the pair; an earlier timestamp always warns. Another
+    arrival ``order`` needs a ``position``, a number that never decreases along it;
+    ``ids`` are the columns that name the later failure.
     """
     events = logins.withColumn("_fail", _is_fail(F.col("event_type")))
     scanned = keyed_scan(
         events,
         key=["user_id"],
-        order=["seq", "ts"],
-        position=F.col("seq"),
+        order=list(order),
+        position=F.col("seq") if position is None else position,
         scans=[prev("_prev", F.struct(F.col("_fail").alias("fail"), F.col("ts").alias("ts")))],
         rows_per_slice=rows_per_slice,
     )
     limit = F.unix_micros(F.col("_prev.ts")) + F.lit(within_seconds * MICROS_PER_SECOND)
     hit = F.col("_fail") & F.col("_prev.fail") & (F.unix_micros(F.col("ts")) < limit)
     return scanned.where(hit).select(
-        "seq",
+        *ids,
         "user_id",
         F.col("_prev.ts").alias("first_fail_ts"),
         F.col("ts").alias("last_fail_ts"),

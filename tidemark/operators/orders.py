@@ -8,6 +8,7 @@ order's events are ordered by ``(ts, seq)``.
   calls it paid when that payment is less than ``within`` later.
 * :func:`deadline_status` looks at each order once, at its first creation's
   deadline, and asks whether the first payment after it came in time.
+* :func:`payment_exceptions` lists the payments that settle no creation in time.
 """
 
 from __future__ import annotations
@@ -16,7 +17,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import MICROS_PER_SECOND
-from tidemark.operators.scan import DEFAULT_BUCKET_REACHES, time_buckets
+from tidemark.operators.scan import (
+    DEFAULT_BUCKET_REACHES,
+    DEFAULT_ROWS_PER_SLICE,
+    keyed_scan,
+    max_before,
+    min_after,
+    time_buckets,
+)
 
 CREATE = "create"
 PAY = "pay"
@@ -110,6 +118,41 @@ def deadline_status(
     )
 
 
+def payment_exceptions(
+    orders: DataFrame, within_seconds: int = 600, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE
+) -> DataFrame:
+    """Payments that settle no creation in time, each with its reason.
+
+    A payment is good if it is the first after the latest creation before it and
+    less than ``within`` later. Events delivered again count once.
+    """
+    kind = F.col("event_type")
+    events = orders.where(kind.isin(CREATE, PAY)).groupBy("order_id", "event_type", "ts").agg(F.min("seq").alias("seq"))
+    place = F.struct("ts", "seq")
+    create = F.when(kind == CREATE, place)
+    seen = keyed_scan(
+        events,
+        key=["order_id"],
+        order=["ts", "seq"],
+        position=F.unix_micros("ts"),
+        scans=[
+            max_before("_create", create),
+            max_before("_pay", F.when(kind == PAY, place)),
+            min_after("_next_create", create),
+        ],
+        rows_per_slice=rows_per_slice,
+    )
+    waited = F.try_subtract(F.unix_micros("ts"), F.unix_micros("_create.ts"))  # null if beyond 64 bits
+    reason = (
+        F.when(F.col("_create").isNull() & F.col("_next_create").isNull(), F.lit("no create"))
+        .when(F.col("_create").isNull(), F.lit("before create"))
+        .when(F.col("_pay") > F.col("_create"), F.lit("repeat"))
+        .when(F.coalesce(waited >= within_seconds * MICROS_PER_SECOND, F.lit(True)), F.lit("late"))
+    )
+    found = seen.where(kind == PAY).withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return found.select("seq", "order_id", F.col("ts").alias("pay_ts"), F.col("_create.ts").alias("create_ts"), "reason")
+
+
 def timeout_rate_hourly(matches: DataFrame) -> DataFrame:
     """Per UTC hour of creation: creations, paid, timed out and the timeout share."""
     hour_us = 3600 * MICROS_PER_SECOND

@@ -92,6 +92,27 @@ def sliding_counts(
     return sliding_aggregates(events, [key], size_seconds, slide_seconds, {cnt: (F.count(F.lit(1)), F.sum)}, ts)
 
 
+def missed_counts(
+    events: DataFrame, key: str, size_seconds: int, slide_seconds: int, delay_seconds: int, seen: str = "_seen"
+) -> DataFrame:
+    """Events per ``key`` and sliding window that had closed before they arrived.
+
+    ``seen`` holds the greatest event time that arrived earlier, in microseconds. A
+    window has closed once that is ``delay`` past its end. Only late events are
+    copied into windows.
+    """
+    panes = _checked_panes(size_seconds, slide_seconds)
+    slide_us = slide_seconds * MICROS_PER_SECOND
+    watermark = F.timestamp_micros(F.try_subtract(F.col(seen), F.lit(delay_seconds * MICROS_PER_SECOND)))
+    placed = events.select(
+        key, (_pane_index(F.col("ts"), slide_us) + 1).alias("_first"), _pane_index(watermark, slide_us).alias("_closed")
+    )
+    late = placed.where(F.col("_closed") >= F.col("_first"))
+    ends = F.sequence(F.col("_first"), F.least(F.col("_closed"), F.col("_first") + (panes - 1)))
+    missed = late.select(key, F.explode(ends).alias("_end")).groupBy(key, "_end").agg(F.count(F.lit(1)).alias("cnt"))
+    return missed.select(key, F.timestamp_micros(F.col("_end") * F.lit(slide_us)).alias("window_end"), "cnt")
+
+
 def tumbling_counts(events: DataFrame, key: str, size_seconds: int, ts: str = "ts") -> DataFrame:
     """Events per ``key`` and non-overlapping window of ``size_seconds``."""
     return sliding_counts(events, key, size_seconds, size_seconds, ts=ts)

@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import ingest as ing
-from tidemark.operators import orders, ranking, windows
+from tidemark.operators import logins, orders, ranking, windows
 from tidemark.plans import queries
 from tidemark.session import run_dir
-from tidemark.sources.tables import read_lines, read_text_lines
+from tidemark.sources.tables import read_lines, read_text_lines, table_path
+from tidemark.sources.topics import PLACE, fetched_once, publish
+
+LOGINS_BY_USER = "logins_by_user"
 
 
 @dataclass(frozen=True)
@@ -74,6 +77,50 @@ def order_timeout_pattern_job(spark: SparkSession, lines: DataFrame, paid_output
     return JobReport({"paid": paid_output, "timeout": timeout_output}, total, 0)
 
 
+def login_topic_replay_job(spark: SparkSession, records: DataFrame, output: str, quarantine: str) -> JobReport:
+    """Write the rapid-failure warnings of all that a login topic retains.
+
+    A user's events lie in all partitions, so they are put in the order in which the
+    topic stored them. Records with invalid lines go to ``quarantine``.
+    """
+    parsed = ing.parse_lines(fetched_once(records), ing.LOGIN, PLACE)
+    warnings = logins.rapid_failures(
+        ing.valid_events(parsed, ing.LOGIN, PLACE),
+        order=PLACE, position=F.unix_micros("stored_at"), ids=("topic_partition", "topic_offset"),
+    )
+    warnings.write.mode("overwrite").parquet(output)
+    return _with_quarantine(spark, parsed, "warnings", output, quarantine)
+
+
+def login_topic_rekey_job(
+    spark: SparkSession, records: DataFrame, output: str, quarantine: str, servers: str | None = None
+) -> JobReport:
+    """Write a login topic's valid records again, keyed by user, for topic ``logins_by_user``.
+
+    With ``servers`` they are also sent there. All records of a user pass through one
+    task in the order in which they were stored, since a topic keeps the order of a
+    key only if one sender writes it; the sort spills to disk.
+    """
+    parsed = ing.parse_lines(fetched_once(records), ing.LOGIN, PLACE)
+    keyed = parsed.where(F.col("reason").isNull()).select(
+        *PLACE,
+        F.lit(LOGINS_BY_USER).alias("topic"),
+        F.encode(F.col("user_id").cast("string"), "UTF-8").alias("key"),
+        F.encode("line", "UTF-8").alias("value"),
+    )
+    ordered = keyed.repartition("key").sortWithinPartitions(*PLACE)
+    ordered.drop("stored_at").write.mode("overwrite").parquet(output)
+    if servers:
+        publish(ordered, servers)
+    return _with_quarantine(spark, parsed, "records", output, quarantine)
+
+
+def _with_quarantine(spark: SparkSession, parsed: DataFrame, name: str, output: str, quarantine: str) -> JobReport:
+    ing.rejected_lines(parsed).write.mode("overwrite").parquet(quarantine)
+    rows, rejected = (spark.read.parquet(path).count() for path in (output, quarantine))
+    return JobReport({name: output, "rejected": quarantine}, rows, rejected)
+
+
 def load_strict(spark: SparkSession, lines: DataFrame, layout: ing.LineLayout, target: str) -> int:
     """Load lines the all-or-nothing way: if any line is malformed, raise an
     error naming its ``seq`` and leave ``target`` untouched; otherwise write
@@ -106,3 +153,19 @@ def order_timeout_pattern(spark: SparkSession, folder: str) -> DataFrame:
     paid = spark.read.parquet(report.outputs["paid"])
     late = spark.read.parquet(report.outputs["timeout"])
     return paid.unionByName(late).select(*orders.MATCH_COLUMNS)
+
+
+def login_topic_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Rapid-failure warnings over the folder's ``login_records``, written and read back."""
+    base = run_dir(spark, "login-topic-replay")
+    records = spark.read.parquet(table_path(folder, "login_records"))
+    report = login_topic_replay_job(spark, records, f"{base}/warnings", f"{base}/rejected")
+    return spark.read.parquet(report.outputs["warnings"])
+
+
+def login_topic_rekey(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's ``login_records`` keyed by user, written and read back."""
+    base = run_dir(spark, "login-topic-rekey")
+    records = spark.read.parquet(table_path(folder, "login_records"))
+    report = login_topic_rekey_job(spark, records, f"{base}/records", f"{base}/rejected")
+    return spark.read.parquet(report.outputs["records"])

@@ -391,7 +391,95 @@ SELECT ip, window_end, count(*)::BIGINT AS failures, count(DISTINCT user_id)::BI
 FROM placed JOIN spread USING (user_id, window_end) GROUP BY ip, window_end
 """
 
+PAYMENT_EXCEPTIONS_SQL = _with(ORDER_PARSED_CTE) + """,
+once AS (
+  SELECT min(seq) AS seq, order_id, event_type, ts FROM order_events
+  WHERE event_type IN ('create', 'pay') GROUP BY order_id, event_type, ts
+),
+settled AS (
+  SELECT p.seq, p.order_id, p.ts, count(c.seq) AS creates,
+    arg_max(c.ts, (c.ts, c.seq)) FILTER (WHERE (c.ts, c.seq) < (p.ts, p.seq)) AS create_ts,
+    arg_max(c.seq, (c.ts, c.seq)) FILTER (WHERE (c.ts, c.seq) < (p.ts, p.seq)) AS create_seq
+  FROM once p LEFT JOIN once c ON c.order_id = p.order_id AND c.event_type = 'create'
+  WHERE p.event_type = 'pay' GROUP BY p.seq, p.order_id, p.ts
+),
+repeated AS (
+  SELECT DISTINCT s.seq FROM settled s JOIN once q ON q.order_id = s.order_id AND q.event_type = 'pay'
+  WHERE (q.ts, q.seq) > (s.create_ts, s.create_seq) AND (q.ts, q.seq) < (s.ts, s.seq) AND s.create_ts IS NOT NULL
+)
+SELECT seq, order_id, ts AS pay_ts, create_ts, CASE WHEN creates = 0 THEN 'no create'
+  WHEN create_ts IS NULL THEN 'before create' WHEN seq IN (FROM repeated) THEN 'repeat'
+  WHEN epoch_us(ts) - epoch_us(create_ts) >= 600000000 THEN 'late' END AS reason
+FROM settled WHERE reason IS NOT NULL
+"""
+LOGIN_BREACH_ALERTS_SQL = _with(LOGIN_PARSED_CTE) + """,
+ordered AS (
+  SELECT *, row_number() OVER w AS rn,
+    coalesce(event_type = 'fail' AND epoch_us(lead(ts) OVER w) - epoch_us(ts) < 10000000, false) AS leads_on
+  FROM login_events WINDOW w AS (PARTITION BY user_id ORDER BY ts, seq)
+),
+stopped AS (
+  SELECT *, coalesce(max(CASE WHEN NOT leads_on THEN rn END) OVER (
+    PARTITION BY user_id ORDER BY rn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS stop
+  FROM ordered
+)
+SELECT s.seq, s.user_id, s.ip, s.ts AS success_ts, min(f.ts) AS first_fail_ts, count(*)::BIGINT AS fail_count,
+  count(DISTINCT f.ip)::BIGINT AS fail_ips
+FROM stopped s JOIN ordered f ON f.user_id = s.user_id AND f.rn > s.stop AND f.rn < s.rn
+WHERE s.event_type = 'success' GROUP BY s.seq, s.user_id, s.ip, s.ts HAVING count(*) >= 2
+"""
+SHOPPER_SESSIONS_SQL = _with(BEHAVIOR_PARSED_CTE) + """,
+gaps AS (
+  SELECT *, coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY user_id ORDER BY ts)) > 1800000000, true) AS starts
+  FROM behavior_events
+),
+visits AS (SELECT *, sum(starts::INT) OVER (PARTITION BY user_id ORDER BY ts) AS visit FROM gaps)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*)::BIGINT AS events,
+  count(*) FILTER (behavior = 'pv')::BIGINT AS page_views, count(*) FILTER (behavior = 'cart')::BIGINT AS carts,
+  count(*) FILTER (behavior = 'buy')::BIGINT AS buys, count(DISTINCT item_id)::BIGINT AS items
+FROM visits GROUP BY user_id, visit
+"""
+HOT_ITEMS_CORRECTIONS_SQL = _with(BEHAVIOR_PARSED_CTE, ITEM_WINDOWS_CTE) + f""",
+seen AS (
+  SELECT *, max(epoch_us(ts)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM behavior_events
+),
+placed AS (SELECT item_id, latest, {_HOUR_WINDOWS} FROM seen, range(1, 13) r(i) WHERE behavior = 'pv'),
+in_time AS (
+  SELECT item_id, window_end, count(*)::BIGINT AS n FROM placed
+  WHERE latest IS NULL OR epoch_us(window_end) > latest - 1000000 GROUP BY ALL
+),
+published AS (
+  SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY n DESC, item_id)::BIGINT AS rank
+  FROM in_time QUALIFY rank <= 3
+)
+SELECT t.window_end, t.rank, p.item_id AS published_item_id, p.n AS published_cnt, t.item_id, t.cnt
+FROM item_top t LEFT JOIN published p ON p.window_end = t.window_end AND p.rank = t.rank
+WHERE p.item_id IS DISTINCT FROM t.item_id OR p.n IS DISTINCT FROM t.cnt
+"""
+# Topic records, each once, numbered in the order in which the topic stored them.
+LOGIN_RECORDS_CTE = """
+fetched AS (
+  SELECT * FROM login_records
+  QUALIFY row_number() OVER (PARTITION BY topic_partition, topic_offset ORDER BY fetch_seq) = 1
+),
+login_lines AS (
+  SELECT *, row_number() OVER (ORDER BY stored_at, topic_partition, topic_offset) AS seq FROM fetched
+)"""
+LOGIN_TOPIC_REPLAY_SQL = _with(LOGIN_RECORDS_CTE, LOGIN_PARSED_CTE, LOGIN_RAPID_FAILURES_CTE) + """
+SELECT topic_partition, topic_offset, user_id, first_fail_ts, last_fail_ts, message
+FROM rapid JOIN login_lines USING (seq)
+"""
+LOGIN_TOPIC_REKEY_SQL = _with(LOGIN_RECORDS_CTE, LOGIN_PARSED_CTE) + """
+SELECT topic_partition, topic_offset, 'logins_by_user' AS topic, encode(p.user_id::VARCHAR) AS key, encode(l.line) AS value
+FROM login_parsed p JOIN login_lines l USING (seq) WHERE reason IS NULL
+"""
+
 ORACLE_SQL = {
+    "payment_exceptions": PAYMENT_EXCEPTIONS_SQL,
+    "login_breach_alerts": LOGIN_BREACH_ALERTS_SQL,
+    "shopper_sessions": SHOPPER_SESSIONS_SQL,
+    "hot_items_corrections": HOT_ITEMS_CORRECTIONS_SQL,
     "category_window_counts": CATEGORY_WINDOW_COUNTS_SQL,
     "visitors_hourly": VISITORS_HOURLY_SQL,
     "login_failures_by_address": LOGIN_FAILURES_BY_ADDRESS_SQL,

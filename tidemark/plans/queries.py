@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import MICROS_PER_SECOND, floor_to_step
 from tidemark.operators import ingest as ing
-from tidemark.operators import lateness, logins, orders, ranking, windows
+from tidemark.operators import lateness, logins, orders, ranking, runs, windows
 from tidemark.sources.tables import LINE_TABLES, read_lines
 from tidemark.sources.topics import line_records
 
@@ -154,6 +154,31 @@ def hot_item_rank_history(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def hot_items_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of the top 3 that were wrong when their window closed, since views came later."""
+    table = "behavior_lines"
+    seen = lateness.with_latest_seen(ingest_behavior(spark, folder).withColumn("_table", F.lit(table)), "_table")
+    missed = windows.missed_counts(
+        seen.where(F.col("behavior") == PAGE_VIEW), "item_id", *ITEM_WINDOW, lateness.WATERMARK_DELAYS[table]
+    ).withColumnRenamed("cnt", "missed")
+    in_time = F.col("cnt") - F.coalesce("missed", F.lit(0))
+    counts = item_window_counts(spark, folder).join(missed, ["item_id", "window_end"], "left").select(
+        "window_end", F.col("item_id").alias("published_item_id"), in_time.alias("published_cnt")
+    )
+    published = ranking.top_n_per_window(
+        counts.where(F.col("published_cnt") > 0), "published_item_id", ITEM_TOP_N, "published_cnt"
+    )
+    right = F.col("published_item_id").eqNullSafe(F.col("item_id")) & F.col("published_cnt").eqNullSafe(F.col("cnt"))
+    return hot_items(spark, folder).join(published, ["window_end", "rank"], "left").where(~right).select(
+        "window_end", "rank", "published_item_id", "published_cnt", "item_id", "cnt"
+    )
+
+
+def shopper_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shopper's visits, which end after more than 30 min without an event."""
+    return runs.sessions(ingest_behavior(spark, folder))
+
+
 # URLs ------------------------------------------------------------------------
 
 def url_window_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,6 +235,11 @@ def login_failures_by_address(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def login_breach_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful logins right after 2 or more failures, each under 10 s apart."""
+    return runs.breaches(ingest_logins(spark, folder))
+
+
 def login_warning_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: rapid-failure warnings, failing addresses and time span."""
     events = ingest_logins(spark, folder)
@@ -248,6 +278,11 @@ def order_eventually_paid(spark: SparkSession, folder: str) -> DataFrame:
     return orders.deadline_status(ingest_orders(spark, folder), 600, None)
 
 
+def payment_exceptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments without an order, too early, repeated or too late, for refund or review."""
+    return orders.payment_exceptions(ingest_orders(spark, folder))
+
+
 def order_timeout_rate_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour of creation: paid, timed out and the timeout share."""
     return orders.timeout_rate_hourly(order_payment_match(spark, folder))

@@ -27,6 +27,22 @@ def line_records(lines: DataFrame, topic: str, key: str | None = None) -> DataFr
     )
 
 
+# Where a record lies in its topic, in the order in which the topic received the records.
+PLACE = ("stored_at", "topic_partition", "topic_offset")
+
+
+def fetched_once(records: DataFrame) -> DataFrame:
+    """Fetched topic records as lines with their ``PLACE``, without repeats.
+
+    A consumer that restarts fetches its last records again. Of rows with the same
+    partition and offset the one with the smallest ``fetch_seq`` stays, as ``seq``.
+    """
+    first = F.min(F.struct("fetch_seq", "stored_at", "line")).alias("_first")
+    return records.groupBy("topic_partition", "topic_offset").agg(first).select(
+        F.col("_first.fetch_seq").alias("seq"), "_first.stored_at", "topic_partition", "topic_offset", "_first.line"
+    )
+
+
 def publish(records: DataFrame, bootstrap_servers: str, **options: str) -> None:
     """Write records to Kafka (needs the Spark Kafka connector on the classpath)."""
     writer = records.select("topic", "key", "value").write.format("kafka")
