@@ -106,6 +106,31 @@ def test_near_duplicates_follow_chains(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == brute_groups(made, 4)
 
 
+def test_near_copies_of_one_original_that_differ_from_each_other(spark, monkeypatch):
+    """Made-up copies: each has 9 words of the original changed, at places of its own."""
+    monkeypatch.setattr(neardup, "BLOCK", 50)
+    rng, words = random.Random(4), prose(41, 450).split()
+    made = {500: " ".join(words)}
+    for k in [*range(500), *range(501, 1001)]:
+        copy = list(words)
+        for i in rng.sample(range(0, 450, 5), 9):
+            copy[i] = f"new{k}x{i}"
+        made[k] = " ".join(copy)
+    df = spark.createDataFrame([(k, v, "s", k, "x") for k, v in made.items()], DOCS)
+    assert {r.component_id for r in neardup.near_duplicates(df).collect()} == {0}
+
+
+def test_all_open_pairs_are_compared_once(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK", 3)
+    rng = random.Random(5)
+    reps = [(k, 10, [rng.randint(0, 2), 3 + rng.randint(0, 2)], [rng.randint(0, 3)]) for k in range(60)]
+    roots = {k: k % 7 if k % 3 else 0 for k in range(7, 60)}
+    df = spark.createDataFrame(reps, "doc_id long, n_shingles long, left array<long>, right array<long>")
+    got = neardup.open_pairs(df, spark.createDataFrame(list(roots.items()), "node long, root long"), 80).collect()
+    meet = [(a[0], b[0]) for a in reps for b in reps if b[0] < a[0] and set(a[2]) & set(b[2]) and a[3] == b[3]]
+    assert sorted(map(tuple, got)) == [(a, b) for a, b in meet if roots.get(a, a) != roots.get(b, b)]
+
+
 def test_near_duplicates_of_nothing(nothing):
     assert neardup.near_duplicates(nothing).collect() == []
 

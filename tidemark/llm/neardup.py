@@ -27,6 +27,8 @@ from tidemark.llm.text import bytes_of, mixed, shingles_of, signed, slices, word
 #: Sub-keys per collection, and minhashes in each. Two documents of similarity 0.8
 #: miss each other with a probability of about 1 in 10,000 (2 * (1 - 0.8**3)**14).
 SUB_KEYS, ROWS = 14, 3
+#: Documents of one sub-key that a task compares with as many others.
+BLOCK = 500
 
 
 def sketches(docs: DataFrame, size: int) -> DataFrame:
@@ -111,45 +113,76 @@ def table_rows(reps: DataFrame) -> DataFrame:
     return rows.join(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "bucket")
 
 
-def links(docs: DataFrame, reps: DataFrame, size: int, percent: int) -> DataFrame | None:
+def open_pairs(reps: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """``a`` and ``b``, once each, for documents that meet in a table but are not connected.
+
+    Documents are compared within each left sub-key. Those of its largest group need
+    no comparison with each other, so only the others meet all. Both sides are dealt
+    into blocks, so that a frequent sub-key is spread over many tasks.
+    """
+    known = reps.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    known = known.withColumn("root", F.coalesce("root", "doc_id")).select("doc_id", "n_shingles", "root", "left", "right")
+    each = known.withColumn("key", F.explode("left"))
+    groups = each.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key")
+    groups = groups.agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("n_roots"))
+    across, down = F.ceil(F.col("n") / BLOCK), F.ceil((F.col("n") - F.col("main.n")) / BLOCK)
+    groups = groups.where("n_roots > 1").select("key", F.col("main.root").alias("main"), across.alias("across"), down.alias("down"))
+    each = settled(each.join(groups, "key"), "open-keys")
+    own_row, own_column = (F.pmod(F.xxhash64("doc_id"), F.col(n)) for n in ("down", "across"))
+    rows, columns = (F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1)) for n in ("down", "across"))
+    x = each.where("root <> main").withColumn("i", own_row).withColumn("j", columns).alias("x")
+    y = each.withColumn("j", own_column).withColumn("i", rows).alias("y")
+    same_block = (F.col("x.key") == F.col("y.key")) & (F.col("x.i") == F.col("y.i")) & (F.col("x.j") == F.col("y.j"))
+    apart = (F.col("x.root") != F.col("y.root")) & ((F.col("y.root") == F.col("y.main")) | (F.col("y.doc_id") < F.col("x.doc_id")))
+    small, large = (f("x.n_shingles", "y.n_shingles") for f in (F.least, F.greatest))
+    meet = (100 * small >= percent * large) & F.arrays_overlap("x.right", "y.right")
+    once = F.array_min(F.array_intersect("x.left", "y.left")) == F.col("x.key")
+    a, b = F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")
+    return x.join(y, same_block & apart & meet & once).select(a, b)
+
+
+def links(docs: DataFrame, reps: DataFrame, size: int, percent: int) -> DataFrame:
     """Confirmed links that connect ``reps``, one document for each different shingle set.
 
-    In every round each table links its documents to one of them, taken at random
-    for each table, so no table costs more than its rows. Documents that are
-    already connected count as one in the next round, which therefore only looks
-    at what is still apart. It ends when a round confirms nothing new.
+    At first each table links its documents to one of them, so no table costs more
+    than its rows. Documents that are connected then count as one, and the one with
+    the most links so far leads: an original gathers its copies, also where these
+    differ too much from each other. When that confirms nothing new, all pairs that
+    meet in a table and are still apart are compared, so no candidate is left.
     """
     rows = settled(table_rows(reps), "shared-tables")
     sought = rows.select("doc_id").distinct()
     sets = settled(shingle_sets(docs.join(sought, "doc_id", "left_semi").dropDuplicates(["doc_id"]), size), "sets")
-    found = tried = roots = None
-    while True:
-        if roots is None:  # at first, one partner for each document
-            lead = rows.groupBy("bucket").agg(F.min("doc_id").alias("b"))
-            pairs = rows.join(lead, "bucket").where("b < doc_id").groupBy(F.col("doc_id").alias("a")).agg(F.min("b").alias("b"))
-        else:
-            grouped = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            grouped = grouped.withColumn("root", F.coalesce("root", "doc_id"))
-            turn = F.struct(F.xxhash64("bucket", "doc_id").alias("turn"), "doc_id")
-            one = grouped.groupBy("bucket", "root").agg(F.min(turn).alias("one"))
-            one = settled(one, "open-tables")
-            lead = one.groupBy("bucket").agg(F.min("one").alias("lead"), F.count("*").alias("n")).where("n > 1")
-            pairs = one.join(lead, "bucket").where("one.doc_id <> lead.doc_id")
-            x, y = F.col("one.doc_id"), F.col("lead.doc_id")
-            pairs = pairs.select(F.greatest(x, y).alias("a"), F.least(x, y).alias("b")).distinct()
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+
+    def judged(pairs: DataFrame) -> DataFrame:
         a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
         b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"))
         sizes = F.size("sa") + F.size("sb")
         common = F.size(F.array_intersect("sa", "sb"))
-        judged = pairs.join(a, "a").join(b, "b").select("a", "b", (100 * common >= percent * (sizes - common)).alias("linked"))
-        judged = settled(judged, "judged")
-        new = judged.where("linked").select("a", "b")
-        if new.isEmpty() and roots is not None:
-            return found
-        tried = judged.select("a", "b") if tried is None else tried.union(judged.select("a", "b"))
-        found = new if found is None else found.union(new)
+        linked = (100 * common >= percent * (sizes - common)).alias("linked")
+        return settled(pairs.join(a, "a").join(b, "b").select("a", "b", linked), "judged")
+
+    lead = rows.groupBy("bucket").agg(F.min("doc_id").alias("b"))
+    pairs = rows.join(lead, "bucket").where("b < doc_id").groupBy(F.col("doc_id").alias("a")).agg(F.min("b").alias("b"))
+    tried = judged(pairs)
+    while True:
+        found = tried.where("linked").select("a", "b")
         roots = components(found)
+        ends = found.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("n_links"))
+        known = roots.withColumnRenamed("node", "doc_id").join(ends, "doc_id")
+        grouped = rows.join(known, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+        turn = F.struct((-F.coalesce("n_links", F.lit(0))).alias("rank"), F.xxhash64("bucket", "doc_id").alias("turn"), "doc_id")
+        one = settled(grouped.groupBy("bucket", "root").agg(F.min(turn).alias("one")), "open-tables")
+        lead = one.groupBy("bucket").agg(F.min("one").alias("lead"), F.count("*").alias("n")).where("n > 1")
+        pairs = one.join(lead, "bucket").where("one.doc_id <> lead.doc_id")
+        x, y = F.col("one.doc_id"), F.col("lead.doc_id")
+        pairs = pairs.select(F.greatest(x, y).alias("a"), F.least(x, y).alias("b")).distinct()
+        new = judged(pairs.join(tried, ["a", "b"], "left_anti"))
+        tried = tried.union(new)
+        if new.where("linked").isEmpty():
+            break
+    rest = open_pairs(reps.join(sought, "doc_id", "left_semi"), roots, percent).join(tried, ["a", "b"], "left_anti")
+    return found.union(judged(rest).where("linked").select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
