@@ -192,6 +192,14 @@ def test_repeated_lines_leave_the_later_document(spark, nothing):
     assert lines.without_repeats(nothing).collect() == []
 
 
+def test_passages_of_short_lines_go_at_any_number_of_copies(spark):
+    verse = "roses are red\nviolets are blue\n\nsugar is sweet\nand so are you"
+    rows = [(k, f"own{k} {prose(k, 12)}\n{verse}\nthe end\nlast{k} line", "s", 1, "x") for k in range(30)]
+    rows += [(k, f"the end\nonly{k} here", "s", 1, "x") for k in (50, 51)]
+    got = lines.without_repeats(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {0: 0, **dict.fromkeys(range(1, 30), 6), 50: 0, 51: 0}
+
+
 def test_benchmark_passages_are_found_with_edits(spark, nothing):
     passage = prose(21, 40).replace("\n", "")
     edited = passage[:60] + "XY" + passage[62:120] + passage[122:]

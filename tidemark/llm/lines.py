@@ -1,10 +1,10 @@
 """Deletes text that an earlier document already has, by aligning pairs of documents.
 
-Documents overlap where they share a rare line: one that few documents have, or
-one too long to recur by chance, however many copies there are. Each line leads
-a document to the earliest one with that line, so there are never more pairs
-than lines. Each pair is aligned by patience diff, and common blocks around a
-rare line are deleted from the later document.
+Documents overlap where they share a run: consecutive lines that together hold at
+least ``RUN_WORDS`` words, too many to recur by chance, however many copies there
+are. Each run leads a document to the earliest one with that run, so there are
+never more pairs than runs. Each pair is aligned by patience diff, and common
+blocks around a run are deleted from the later document.
 """
 
 from __future__ import annotations
@@ -21,11 +21,28 @@ from pyspark.sql import functions as F
 from tidemark.llm.storage import settled
 from tidemark.llm.text import bytes_of, prefix_hash, signed, slices, span_hash, words_of
 
-RARE_DOCS, LONG_WORDS = 20, 10
+RUN_WORDS = 10
+
+
+def runs_of(hashes: np.ndarray, words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first line and end of the shortest runs from and up to each line that is not blank.
+
+    ``firsts`` has the borders of the texts in the lines. Every line of a passage
+    with ``RUN_WORDS`` words or more is in a run that lies within the passage.
+    """
+    before = np.append(0, np.cumsum(words))
+    at = np.flatnonzero(words)
+    text = np.searchsorted(firsts, at, side="right") - 1
+    stops = np.searchsorted(before, before[at] + RUN_WORDS)
+    starts = np.searchsorted(before, before[at + 1] - RUN_WORDS, side="right") - 1
+    ahead, back = stops <= firsts[text + 1], starts >= firsts[text]
+    spans = np.stack([np.append(at[ahead], starts[back]), np.append(stops[ahead], at[back] + 1)])
+    starts, stops = np.unique(spans, axis=1)
+    return span_hash(prefix_hash(np.arange(len(hashes)), hashes), starts, stops), starts, stops
 
 
 def line_hashes(docs: DataFrame) -> DataFrame:
-    """``doc`` (id and text hash), a hash per line (0 if blank) and its number of words."""
+    """``doc`` (id and text hash), a hash per line (0 if blank), and the runs with their lines."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -41,19 +58,24 @@ def line_hashes(docs: DataFrame) -> DataFrame:
             hashes, counts = np.zeros(firsts[-1], dtype=np.uint64), np.zeros(firsts[-1], dtype=np.int32)
             hashes[line[new]] = span_hash(prefix_hash(data), words.starts[new], words.ends[last])
             counts[line[new]] = last - new + 1
-            offsets = pa.array(firsts.astype(np.int32))
+            runs, starts, stops = runs_of(hashes, counts, firsts)
+            borders = np.searchsorted(starts, firsts)
+            own = np.repeat(firsts[:-1], np.diff(borders))
+            offsets = pa.array(borders.astype(np.int32))
             yield pa.record_batch(
                 [
                     batch.column("doc"),
-                    pa.ListArray.from_arrays(offsets, pa.array(signed(hashes))),
-                    pa.ListArray.from_arrays(offsets, pa.array(counts)),
+                    pa.ListArray.from_arrays(pa.array(firsts.astype(np.int32)), pa.array(signed(hashes))),
+                    pa.ListArray.from_arrays(offsets, pa.array(signed(runs))),
+                    pa.ListArray.from_arrays(offsets, pa.array((starts - own).astype(np.int32))),
+                    pa.ListArray.from_arrays(offsets, pa.array((stops - own).astype(np.int32))),
                 ],
-                ["doc", "lines", "words"],
+                ["doc", "lines", "run", "start", "stop"],
             )
 
     keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"), "text")
     kind = keyed.schema["doc"].dataType.simpleString()
-    return keyed.mapInArrow(hashed, f"doc {kind}, lines array<long>, words array<int>")
+    return keyed.mapInArrow(hashed, f"doc {kind}, lines array<long>, run array<long>, start array<int>, stop array<int>")
 
 
 def aligned(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -95,47 +117,42 @@ def aligned(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(out)
 
 
-def common_lines(later: list[int], earlier: list[int], rare: set[int]) -> list[int]:
-    """Lines of ``later`` in common blocks that hold a rare line."""
-    out, block, last = [], [], None
-    for i, j in [*aligned(later, earlier), (-1, -1)]:
-        if block and (i - 1, j - 1) != last:
-            if any(later[x] in rare for x in block):
-                out += block
-            block = []
-        block.append(i)
-        last = (i, j)
-    return out
+def common_lines(later: list[int], earlier: list[int], runs: list[tuple[int, int]]) -> list[int]:
+    """Lines of ``later`` in common blocks that hold one of ``runs``, each a first line and an end."""
+    block, n, last = [-1] * len(later), 0, None
+    for i, j in aligned(later, earlier):
+        n += (i - 1, j - 1) != last
+        block[i], last = n, (i, j)
+    held = {block[a] for a, b in runs if block[a] == block[b - 1] != -1}
+    return [i for i, x in enumerate(block) if x in held]
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc`` and ``removed``, the lines (from 0) that an earlier document has too."""
     known = settled(line_hashes(docs).dropDuplicates(["doc"]), "line-hashes")
-    each = known.select("doc", F.explode(F.array_distinct(F.arrays_zip("lines", "words"))).alias("x"))
-    each = each.select("doc", F.col("x.lines").alias("line"), F.col("x.words").alias("words")).where("words > 0")
-    found = each.groupBy("line").agg(F.min("doc").alias("first"), F.count("*").alias("n"), F.max("words").alias("words"))
-    rare = (F.col("n") > 1) & ((F.col("n") <= RARE_DOCS) | (F.col("words") >= LONG_WORDS))
-    found = settled(found.where(rare).select("line", "first"), "rare-lines")
-    pairs = each.select("doc", "line").join(found, "line").where(F.col("first") < F.col("doc"))
-    pairs = settled(pairs.groupBy("doc", "first").agg(F.collect_set("line").alias("rare")), "overlaps")
+    each = known.select("doc", F.explode(F.arrays_zip("run", "start", "stop")).alias("x")).select("doc", "x.*")
+    found = each.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    found = settled(found.select("run", "first"), "shared-runs")
+    pairs = each.join(found, "run").where(F.col("first") < F.col("doc"))
+    pairs = settled(pairs.groupBy("doc", "first").agg(F.collect_list(F.struct("start", "stop")).alias("runs")), "overlaps")
     earlier = known.select(F.col("doc").alias("first"), F.col("lines").alias("earlier"))
     both = pairs.join(known.select("doc", F.col("lines").alias("later")), "doc").join(earlier, "first")
     kind = known.schema["doc"].dataType.simpleString()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            later, earlier, rare = (batch.column(c).to_pylist() for c in ("later", "earlier", "rare"))
-            lines = [common_lines(x, y, set(z)) for x, y, z in zip(later, earlier, rare)]
+            later, earlier, runs = (batch.column(c).to_pylist() for c in ("later", "earlier", "runs"))
+            lines = [common_lines(x, y, [(r["start"], r["stop"]) for r in z]) for x, y, z in zip(later, earlier, runs)]
             yield pa.record_batch([batch.column("doc"), pa.array(lines, pa.list_(pa.int32()))], ["doc", "removed"])
 
-    cut = both.select("doc", "later", "earlier", "rare").mapInArrow(align, f"doc {kind}, removed array<int>")
+    cut = both.select("doc", "later", "earlier", "runs").mapInArrow(align, f"doc {kind}, removed array<int>")
     return cut.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("removed"))).alias("removed"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Delete from each text the blocks of lines that an earlier document has.
 
-    "Earlier" is by ``doc_id``, then by a hash of the text; lines are compared
+    A block counts if it holds ``RUN_WORDS`` words or more. "Earlier" is by ``doc_id``, then by a hash of the text; lines are compared
     without white space at their ends. All columns stay; ``text`` loses the
     deleted lines and ``n_lines`` and ``n_removed`` are added (in place of columns
     of those names). A null text stays null with no lines; a document whose lines
