@@ -200,6 +200,13 @@ def test_passages_of_short_lines_go_at_any_number_of_copies(spark):
     assert {r.doc_id: r.n_removed for r in got} == {0: 0, **dict.fromkeys(range(1, 30), 6), 50: 0, 51: 0}
 
 
+def test_moved_and_repeated_passages_leave_the_later_document(spark):
+    a, b, c = (f"{prose(k, 16)}\n{prose(k + 9, 5)}" for k in (61, 62, 63))
+    texts = [f"{a}\nx\n{b}\ny\n{b}\nz\n{c}", f"new\n{c}\nown\n{b}\nmore\n{a}\n\n{b}\nwords\n{a}\nend"]
+    got = lines.without_repeats(spark.createDataFrame([(k, v, "s", 1, "x") for k, v in enumerate(texts)], DOCS)).collect()
+    assert {r.doc_id: r.text for r in got} == {0: texts[0], 1: "new\nown\nmore\n\nwords\nend"}
+
+
 def test_benchmark_passages_are_found_with_edits(spark, nothing):
     passage = prose(21, 40).replace("\n", "")
     edited = passage[:60] + "XY" + passage[62:120] + passage[122:]

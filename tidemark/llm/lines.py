@@ -4,7 +4,8 @@ Documents overlap where they share a run: consecutive lines that together hold a
 least ``RUN_WORDS`` words, too many to recur by chance, however many copies there
 are. Each run leads a document to the earliest one with that run, so there are
 never more pairs than runs. Each pair is aligned by patience diff, and common
-blocks around a run are deleted from the later document.
+blocks around a run are deleted from the later document. Runs that a diff passes
+over, since they are repeated or in another order, are deleted too.
 """
 
 from __future__ import annotations
@@ -118,13 +119,17 @@ def aligned(a: list[int], b: list[int]) -> list[tuple[int, int]]:
 
 
 def common_lines(later: list[int], earlier: list[int], runs: list[tuple[int, int]]) -> list[int]:
-    """Lines of ``later`` in common blocks that hold one of ``runs``, each a first line and an end."""
+    """Lines of ``later`` in common blocks that hold one of ``runs``, and those of runs outside such blocks.
+
+    Each run is a first line and an end; ``earlier`` has all of them.
+    """
     block, n, last = [-1] * len(later), 0, None
     for i, j in aligned(later, earlier):
         n += (i - 1, j - 1) != last
         block[i], last = n, (i, j)
     held = {block[a] for a, b in runs if block[a] == block[b - 1] != -1}
-    return [i for i, x in enumerate(block) if x in held]
+    inside = {i for a, b in runs for i in range(a, b)}
+    return [i for i, x in enumerate(block) if x in held or i in inside]
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
