@@ -7,10 +7,12 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import decontaminate, licenses, lines, neardup, quality, repeats
 from tidemark.llm.lines import aligned
+from tidemark.llm.text import bytes_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, source string, n bigint, line string"
@@ -225,6 +227,21 @@ def test_benchmark_passages_are_found_with_edits(spark, nothing):
     assert decontaminate.contaminated(spark.createDataFrame(rows, DOCS), benchmark.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("length", [12, 25, 34, 45, 233])
+def test_benchmark_passages_may_have_a_tenth_edited(length):
+    """Made-up edits, evenly spread, which leave the fewest grams."""
+    passage = prose(51, 60).replace("\n", "")[:length].strip().ljust(length, "h")
+    n = length // 10
+    for extra, found in ((0, 1), (1, 0)):
+        edited = list(passage)
+        for k in range(n + extra):
+            edited[(2 * k + 1) * length // (2 * (n + extra))] = "#"
+        codes, edges, _ = decontaminate.letters(*bytes_of(pa.array([prose(52, 50) + "".join(edited) + prose(53, 50)])))
+        sizes = (decontaminate.GRAM, decontaminate.SHORT_GRAM)
+        got = [x for size in sizes for x in decontaminate.Passages([(1, passage)], 0.1, size).find(codes, edges)]
+        assert [x[2] for x in got] == [n] * found
+
+
 def test_license_notices_are_found_whole_and_edited(spark, nothing):
     mit = licenses.NOTICES["MIT"].replace("free of charge", "without any charge").replace(" to ", "\n* to ")
     rows = [

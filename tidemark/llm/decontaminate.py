@@ -3,7 +3,9 @@
 A passage of ``m`` characters that occurs with at most ``k`` edits keeps at least
 ``m - q + 1 - k * q`` of its ``q``-character grams, all on nearby diagonals (place
 in the document minus place in the passage). Shared grams are counted in
-overlapping bands of diagonals; bands that reach the bound are aligned.
+overlapping bands of diagonals. Bands that reach the bound are aligned if they
+reach it with short grams too, of which edits spoil fewer. Passages that ``k``
+edits can leave without a long gram are sought by short grams alone.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.text import IS_SPACE, bytes_of, prefix_hash, slices, span_hash
 
-GRAM = 8
+GRAM, SHORT_GRAM = 8, 4
 BLOCK_CHARS = 4_000_000
 _TABLE_BITS = 23
 
@@ -44,12 +46,12 @@ def letters(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return codes[keep], np.append(0, np.cumsum(keep))[edges], places[keep]
 
 
-def grams(codes: np.ndarray) -> np.ndarray:
-    """Hash of the ``GRAM`` characters from each place on."""
-    n = max(0, len(codes) - GRAM + 1)
+def grams(codes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` characters from each place on."""
+    n = max(0, len(codes) - size + 1)
     low = (codes & 0xFF).astype(np.uint8) ^ ((codes >> 8) * 37 & 0xFF).astype(np.uint8)
     at = np.arange(n)
-    return span_hash(prefix_hash(low), at, at + GRAM)
+    return span_hash(prefix_hash(low), at, at + size)
 
 
 def edits(passage: np.ndarray, region: np.ndarray, most: int) -> tuple[int, int, int]:
@@ -82,19 +84,21 @@ def edits(passage: np.ndarray, region: np.ndarray, most: int) -> tuple[int, int,
 
 
 class Passages:
-    """A block of benchmark passages, indexed by their grams."""
+    """Those of a block of benchmark passages that need grams of ``size``, indexed by these."""
 
-    def __init__(self, items: list[tuple[object, str]], share: float) -> None:
-        self.ids, self.codes = [], []
+    def __init__(self, items: list[tuple[object, str]], share: float, size: int) -> None:
+        self.size, self.ids, self.codes = size, [], []
         for item_id, text in items:
             codes, _, _ = letters(*bytes_of(pa.array([text.strip()])))
-            if len(codes) >= GRAM:
+            long = len(codes) - GRAM + 1 > int(len(codes) * share) * GRAM
+            if len(codes) >= GRAM and long == (size == GRAM):
                 self.ids.append(item_id)
                 self.codes.append(codes)
         sizes = np.array([len(c) for c in self.codes], dtype=np.int64)
-        self.most = np.minimum((sizes * share).astype(np.int64), (sizes - GRAM + 1) // (2 * GRAM))
-        self.bound = sizes - GRAM + 1 - self.most * GRAM
-        found = [grams(c) for c in self.codes] or [np.zeros(0, dtype=np.uint64)]
+        self.most = (sizes * share).astype(np.int64)
+        self.bound = np.maximum(sizes - size + 1 - self.most * size, 1)
+        self.short = [grams(c, SHORT_GRAM) for c in self.codes]
+        found = [grams(c, size) for c in self.codes] or [np.zeros(0, dtype=np.uint64)]
         keys = np.concatenate(found)
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
@@ -105,7 +109,9 @@ class Passages:
 
     def find(self, codes: np.ndarray, edges: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """Text, passage, edits, and start and end in ``codes``, once per occurrence found."""
-        keys = grams(codes)
+        if not self.ids:
+            return
+        keys = grams(codes, self.size)
         at = np.flatnonzero(self.there[keys >> np.uint64(64 - _TABLE_BITS)])
         low = np.searchsorted(self.keys, keys[at])
         count = np.searchsorted(self.keys, keys[at], side="right") - low
@@ -125,12 +131,16 @@ class Passages:
         pair, band = np.divmod(keys, spread)
         text, item = np.divmod(pair, len(self.ids))
         reached = n >= self.bound[item]
+        short = grams(codes, SHORT_GRAM)
         done: dict[tuple[int, int], int] = {}
         for text, item, band in zip(text[reached].tolist(), item[reached].tolist(), band[reached].tolist()):
             most, passage = int(self.most[item]), self.codes[item]
             begin = band * max(most, 1) - (1 << 20) + int(edges[text])
             a = max(begin - most, int(edges[text]), done.get((text, item), 0))
             b = min(begin + 2 * max(most, 1) + len(passage) + most, int(edges[text + 1]))
+            left = np.isin(self.short[item], short[a : max(a, b - SHORT_GRAM + 1)]).sum()
+            if left < len(self.short[item]) - most * SHORT_GRAM:
+                continue
             n_edits, start, end = edits(passage, codes[a:b], most)
             if n_edits <= most:
                 done[text, item] = a + end
@@ -140,9 +150,8 @@ class Passages:
 def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.1) -> DataFrame:
     """Every place where a document holds a benchmark passage.
 
-    A passage counts as found if at most ``share`` of its characters were edited,
-    and no more than one in 16, so that half of its grams must be left. Case and runs
-    of white space do not count. ``docs`` has
+    A passage counts as found if at most ``share`` of its characters were edited.
+    Case and runs of white space do not count. ``docs`` has
     ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.
 
     Returns ``doc_id``, ``item_id``, ``edits``, and ``start`` and ``end`` in
@@ -166,11 +175,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.1) -> D
 
 def _search(items: list[tuple[object, str]], share: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passages = Passages(items, share)
+        indexes = [Passages(items, share, size) for size in (GRAM, SHORT_GRAM)]
         for batch in slices(batches, "text"):
             codes, edges, places = letters(*bytes_of(batch.column("text")))
-            found = list(passages.find(codes, edges))
-            if found:
+            for passages in indexes:
+                found = list(passages.find(codes, edges))
+                if not found:
+                    continue
                 text, item, n, start, end = (list(x) for x in zip(*found))
                 yield pa.record_batch(
                     [
