@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, html, idfile, licenses, lines, neardup, packing, quality, repeats, warc
+from tidemark.llm import alignment, decontaminate, html, idfile, licenses, lines, neardup, packing, quality, repeats, shards, warc
 from tidemark.llm.tokens import tokenizer_file
 
 
@@ -62,3 +63,21 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def texts_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes that occur elsewhere."""
     return repeats.without_repeated_strings(table(spark, folder, "documents"), length=200)
+
+
+def document_shards(spark: SparkSession, folder: str, count: int = 16) -> DataFrame:
+    """Where every document is stored among ``count`` shards, and where it would be with one more."""
+    tree = shards.even_tree(count)
+    stored = shards.sharded(table(spark, folder, "documents"), tree)
+    text = F.coalesce("text", F.lit(""))
+    return stored.select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        shards.shard_of(F.col("doc_id"), shards.with_shard(tree, count)).alias("grown_shard"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the tokens of a byte-level and a piece tokenizer fit each other in every document."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return alignment.aligned(table(spark, folder, "documents"), *files)
