@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import T0, brute_bursts, brute_rapid, brute_sequence, logins_df, seconds
 from tidemark.operators import logins
@@ -104,12 +106,12 @@ def test_random_against_loops(spark, seed, rows_per_slice):
 
     assert strip(logins.rapid_failures(df, rows_per_slice=rows_per_slice), 4) == brute_rapid(rows)
     assert strip(logins.failure_sequence(df, bucket_reaches=1 if rows_per_slice < 10 else 6), 4) == brute_sequence(rows)
-    assert strip(logins.failure_bursts(df, rows_per_slice=rows_per_slice), 5) == brute_bursts(rows)
+    assert strip(logins.failure_bursts(df, bucket_reaches=1 if rows_per_slice < 10 else 6), 5) == brute_bursts(rows)
 
 
-@pytest.mark.parametrize("block_seconds", [4, 5, 60])
+@pytest.mark.parametrize("bucket_reaches", [1, 6])
 @pytest.mark.parametrize("seed", [5, 6])
-def test_bursts_across_blocks_of_long_runs(spark, seed, block_seconds):
+def test_bursts_across_buckets_of_long_runs(spark, seed, bucket_reaches):
     rng = random.Random(seed)
     rows, seq = [], 0
     for user in (1, 2, 3):
@@ -120,12 +122,25 @@ def test_bursts_across_blocks_of_long_runs(spark, seed, block_seconds):
             typ = "fail" if rng.random() < 0.92 else rng.choice(["success", "FAIL"])
             rows.append((seq, user, "10.0.0.1", typ, t))
     df = logins_df(spark, rows)
-    got = logins.failure_bursts(df, block_seconds=block_seconds)
+    got = logins.failure_bursts(df, bucket_reaches=bucket_reaches)
     got = [r[:5] for r in seconds(got.drop("message"), "first_fail_ts", "last_fail_ts")]
     assert got == brute_bursts(rows)
 
 
-def test_bursts_reject_short_blocks(spark):
-    df = logins_df(spark, _events([("fail", 0)]))
-    with pytest.raises(ValueError):
-        logins.failure_bursts(df, block_seconds=3)
+def test_a_run_of_a_million_failures_equals_a_loop(spark):
+    """One user fails without a pause; the gaps repeat with a period that no burst divides."""
+    n, gaps = 1_000_000, [0, 0, 1, 0, 0, 0, 1, 0, 0, 1, 2, 0, 1]
+    at = F.element_at(F.array(*[F.lit(int(x)) for x in np.cumsum([0, *gaps[:-1]])]), (F.col("id") % len(gaps) + 1).cast("int"))
+    time = F.timestamp_seconds(F.lit(T0) + F.floor(F.col("id") / len(gaps)) * sum(gaps) + at)
+    df = spark.range(n).select(
+        F.col("id").alias("seq"), F.lit(1).cast("long").alias("user_id"), F.lit("10.0.0.1").alias("ip"), F.lit("fail").alias("event_type"), time.alias("ts")
+    )
+    steps = np.append(0, np.cumsum(np.resize(gaps, n)))[:n]
+    first, want = 0, []
+    while first < n:
+        behind = int(np.searchsorted(steps, steps[first] + 2, side="right"))
+        if behind - first > 1:
+            want.append((first, behind - first, int(steps[behind - 1]) + T0))
+        first = behind
+    got = logins.failure_bursts(df).select("seq", "fail_count", F.unix_seconds("last_fail_ts")).toPandas()
+    assert sorted(map(tuple, got.to_numpy().tolist())) == want

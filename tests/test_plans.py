@@ -44,7 +44,7 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     "name,exchange",
     [
         ("login_rapid_failures", "user_id#, _slice#"), ("login_failure_sequence", "user_id#, _bucket#"),
-        ("login_failure_bursts", "user_id#, _slice#"), ("order_payment_match", "order_id#, _bucket#"),
+        ("order_payment_match", "order_id#, _bucket#"),
         ("late_lines", "table_name#, _slice#"),
     ],
 )

@@ -7,12 +7,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import keyed_scan, max_before, min_after, next_, prev
+from tidemark.operators.scan import keyed_scan, max_before, min_after, next_, prev, slice_borders, slice_of
 
 
 @pytest.mark.parametrize("rows_per_slice,n", [(1_000_000, 400), (4, 400), (1, 400), (300, 2500)])
 def test_scan_kinds(spark, rows_per_slice, n):
-    # With 300 rows per slice the hot key is found from a sample (fraction 2/3).
     rng = random.Random(rows_per_slice)
     rows = [(k, pos, rng.randint(-50, 50)) for pos in range(1, n) for k in [rng.choice([1, 1, 1, 2, 3])]]
     rows = [(k, pos, v if rng.random() > 0.1 else None) for k, pos, v in rows]
@@ -50,3 +49,11 @@ def test_strict_scan_excludes_equal_positions(spark):
         )
         got = sorted((r.pos, r.v, r.mx) for r in out.collect())
         assert got == [(1, 5, None), (2, 7, 5), (2, 9, 5), (3, 1, 9)]
+
+
+def test_a_far_off_position_leaves_slices_even(spark):
+    """One time in milliseconds among seconds, as a sender's mistake would give."""
+    df = spark.range(4000).select((F.col("id") * 7).alias("pos")).union(spark.createDataFrame([(9_000_000_000_000_000_000,), (-(2**62),)], "pos long"))
+    borders = slice_borders(df, "pos", 100)
+    sizes = [r["count"] for r in df.groupBy(slice_of(F.col("pos"), borders).alias("s")).count().collect()]
+    assert len(sizes) > 30 and max(sizes) <= 2 * 4002 / len(sizes)

@@ -41,9 +41,30 @@ def micros_to_ts(micros: Column) -> Column:
 
 
 def floor_to_step(ts: Column, step_seconds: int) -> Column:
-    """Start of the epoch-aligned step of ``step_seconds`` that holds ``ts``."""
+    """Start of the epoch-aligned step of ``step_seconds`` that holds ``ts``.
+
+    It is null for a step that began before the first time that a timestamp can hold.
+    """
     micros = F.unix_micros(ts)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(step_seconds * MICROS_PER_SECOND)))
+    return F.timestamp_micros(F.try_subtract(micros, F.pmod(micros, F.lit(step_seconds * MICROS_PER_SECOND))))
+
+
+def whole_steps(micros: Column, step_us: int) -> Column:
+    """Number of the step of ``step_us`` from 1970 on that holds ``micros``; exact for all 64-bit values."""
+    before_1970 = (micros < 0) & (F.pmod(micros, F.lit(step_us)) != 0)
+    return F.call_function("div", micros, F.lit(step_us)) - before_1970.cast("bigint")
+
+
+def sooner_than(span_us: int, micros: Column, start: Column) -> Column:
+    """Whether ``micros`` is less than ``span_us`` after ``start``, also where the limit is beyond 64 bits."""
+    return F.coalesce(micros < F.try_add(start, F.lit(span_us)), start.isNotNull())
+
+
+def seconds_between(later: Column, earlier: Column) -> Column:
+    """Seconds from one timestamp to another as a double, however far they lie apart."""
+    a, b = F.unix_micros(later), F.unix_micros(earlier)
+    far = a.cast("double") - b.cast("double")
+    return F.coalesce(F.try_subtract(a, b).cast("double"), far) / F.lit(float(MICROS_PER_SECOND))
 
 
 def utc_text(ts: Column, pattern: str) -> Column:

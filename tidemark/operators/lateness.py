@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import MICROS_PER_SECOND
+from tidemark.functions.time import MICROS_PER_SECOND, seconds_between
 from tidemark.operators.scan import DEFAULT_ROWS_PER_SLICE, keyed_scan, max_before
 
 # Watermark delays of the four streams, in seconds.
@@ -52,9 +52,10 @@ def late_rows(
     """
     delay = F.col(delay_seconds) if isinstance(delay_seconds, str) else F.lit(delay_seconds)
     scanned = with_latest_seen(events, key, rows_per_slice)
-    watermark_us = F.col("_seen") - delay.cast("bigint") * F.lit(MICROS_PER_SECOND)
+    # null if it lies before the first timestamp, so that nothing is late
+    watermark_us = F.try_subtract(F.col("_seen"), delay.cast("bigint") * F.lit(MICROS_PER_SECOND))
     late = scanned.where(F.unix_micros(F.col("ts")) <= watermark_us)
-    behind_us = watermark_us - F.unix_micros(F.col("ts"))
+    behind_us = watermark_us.cast("decimal(20,0)") - F.unix_micros(F.col("ts"))
     return late.select(
         key,
         "seq",
@@ -80,8 +81,7 @@ def lag_quantiles(
     spread even though there is one group per table.
     """
     quantiles = quantiles or DEFAULT_QUANTILES
-    lag = (F.unix_micros(F.col("arrived_at")) - F.unix_micros(F.col("ts"))) / F.lit(float(MICROS_PER_SECOND))
-    measured = events.select(key, lag.alias("_lag"))
+    measured = events.select(key, seconds_between(F.col("arrived_at"), F.col("ts")).alias("_lag"))
     grouped = measured.groupBy(key).agg(
         F.count(F.lit(1)).alias("rows"),
         F.percentile_approx("_lag", list(quantiles.values()), accuracy).alias("_q"),

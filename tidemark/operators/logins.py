@@ -9,19 +9,14 @@ spread over many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import MICROS_PER_SECOND
-from tidemark.operators.scan import (
-    DEFAULT_BUCKET_REACHES,
-    DEFAULT_ROWS_PER_SLICE,
-    keyed_scan,
-    max_before,
-    next_,
-    prev,
-    time_buckets,
-)
+from tidemark.functions.time import MICROS_PER_SECOND, sooner_than
+from tidemark.operators.scan import DEFAULT_BUCKET_REACHES, DEFAULT_ROWS_PER_SLICE, keyed_scan, prev, time_buckets
+from tidemark.session import written
 
 FAIL = "fail"
 # Warning texts: two failures within 2 s; a burst of N failures within 2 s;
@@ -64,8 +59,8 @@ def rapid_failures(
         scans=[prev("_prev", F.struct(F.col("_fail").alias("fail"), F.col("ts").alias("ts")))],
         rows_per_slice=rows_per_slice,
     )
-    limit = F.unix_micros(F.col("_prev.ts")) + F.lit(within_seconds * MICROS_PER_SECOND)
-    hit = F.col("_fail") & F.col("_prev.fail") & (F.unix_micros(F.col("ts")) < limit)
+    near = sooner_than(within_seconds * MICROS_PER_SECOND, F.unix_micros("ts"), F.unix_micros("_prev.ts"))
+    hit = F.col("_fail") & F.col("_prev.fail") & near
     return scanned.where(hit).select(
         *ids,
         "user_id",
@@ -89,8 +84,8 @@ def failure_sequence(
     ordered = Window.partitionBy("user_id", "_bucket").orderBy("ts", "seq")
     previous = F.lag(F.struct(F.col("_fail").alias("fail"), F.col("ts").alias("ts"))).over(ordered)
     scanned = near.withColumn("_prev", previous).where("_own")
-    gap = F.unix_micros(F.col("ts")) - F.unix_micros(F.col("_prev.ts"))
-    hit = F.col("_fail") & F.col("_prev.fail") & (gap < within_seconds * MICROS_PER_SECOND)
+    soon = sooner_than(within_seconds * MICROS_PER_SECOND, F.unix_micros("ts"), F.unix_micros("_prev.ts"))
+    hit = F.col("_fail") & F.col("_prev.fail") & soon
     return scanned.where(hit).select(
         "seq",
         "user_id",
@@ -104,230 +99,93 @@ def burst_message(count: Column) -> Column:
     return F.concat(F.lit(BURST_MESSAGE_PREFIX), count.cast("string"), F.lit(BURST_MESSAGE_SUFFIX))
 
 
-def failure_bursts(
-    logins: DataFrame,
-    span_seconds: int = 2,
-    min_count: int = 2,
-    rows_per_slice: int = DEFAULT_ROWS_PER_SLICE,
-    block_seconds: int = 60,
+def burst_outcomes(
+    logins: DataFrame, span_seconds: int = 2, bucket_reaches: int = DEFAULT_BUCKET_REACHES
 ) -> DataFrame:
-    """Bursts of at least ``min_count`` failures within ``span`` of the first.
+    """For every failure, the burst that it would open.
 
-    Per user in ``(ts, seq)`` order: a failure opens a burst when none is
-    open; a failure with ``ts <= first + span`` joins it; an open burst whose
-    first failure is more than ``span`` earlier than the next event closes,
-    and a non-failure that comes while it is open discards it. The end of
-    input closes the open burst.
+    ``user_id``, ``seq``, ``ts`` and, for the burst, ``fail_count``, its last time ``last_ts``
+    and whether another event ``broke`` it within the span. ``linked`` failures follow
+    a failure by no more than the span, so they may be part of an earlier burst; all
+    others surely open one. ``next_seq`` is the linked failure that comes right after
+    the span, which opens the next burst if this failure opens one.
 
-    A burst can only continue across consecutive failures no more than
-    ``span`` apart, so the events are first cut into such runs (a keyed scan
-    with the previous and next event). Runs are then split into bursts block
-    by block (see :func:`_bursts_from_runs`), so no task holds a whole run.
+    This looks at most one span back and two ahead, so each time bucket is judged alone.
     """
     span_us = span_seconds * MICROS_PER_SECOND
-    events = logins.withColumn("_fail", _is_fail(F.col("event_type"))).withColumn(
-        "_us", F.unix_micros(F.col("ts"))
-    )
-    neighbour = F.struct(F.col("_fail").alias("fail"), F.col("_us").alias("us"))
-    scanned = keyed_scan(
-        events,
-        key=["user_id"],
-        order=["ts", "seq"],
-        position=F.col("_us"),
-        scans=[prev("_prev", neighbour), next_("_next", neighbour)],
-        rows_per_slice=rows_per_slice,
-        keep_slices=True,
+    us = F.unix_micros("ts")
+    events = logins.select("user_id", "seq", "ts", us.alias("_us"), _is_fail(F.col("event_type")).alias("_fail"))
+    near = time_buckets(events, "ts", 3 * span_us, ahead=True, bucket_reaches=bucket_reaches)
+    # a bucket answers for the events from one span after its start to one span after its end
+    early = F.pmod(us, F.lit(3 * span_us * bucket_reaches)) < span_us
+    near = near.withColumn("_own", F.col("_own") != early)
+
+    key = ("user_id", "_bucket")
+    ordered = Window.partitionBy(*key).orderBy("ts", "seq")
+    before = F.lag(F.struct("_fail", "_us")).over(ordered)
+    linked = F.col("_fail") & before["_fail"] & sooner_than(span_us + 1, F.col("_us"), before["_us"])
+    near = near.withColumn("linked", F.coalesce(linked, F.lit(False))).withColumn("_n", F.row_number().over(ordered))
+    near = near.withColumn("_fails", F.count_if("_fail").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+
+    # each failure also asks a question at the end of its span, behind all events of that time
+    end = F.coalesce(F.try_add(F.col("_us"), F.lit(span_us)), F.lit(2**63 - 1))
+    asks = F.col("_fail") & F.col("_own")
+    times = F.array_compact(F.array(F.struct(F.lit(0).alias("ask"), F.col("_us").alias("at")), F.when(asks, F.struct(F.lit(1).alias("ask"), end.alias("at")))))
+    both = near.withColumn("_t", F.explode(times)).withColumn("_at", F.col("_t.at")).withColumn("_ask", F.col("_t.ask"))
+    event = F.col("_ask") == 0
+    so_far = Window.partitionBy(*key).orderBy("_at", "_ask", "_n").rowsBetween(Window.unboundedPreceding, 0)
+    backwards = Window.partitionBy(*key).orderBy(F.desc("_at"), F.desc("_ask"), F.desc("_n"))
+    following = F.min(F.when(event, F.struct("_n", "linked", "seq"))).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
+    other = F.max(F.when(event & ~F.col("_fail"), F.col("_n"))).over(so_far)
+    seen = both.select(
+        "user_id", "seq", "ts", "linked", "_ask", "_n", "_fails",
+        F.max(F.when(event, F.col("_fails"))).over(so_far).alias("_last"),
+        F.max(F.when(event & F.col("_fail"), F.col("ts"))).over(so_far).alias("last_ts"),
+        F.coalesce(other > F.col("_n"), F.lit(False)).alias("broke"),
+        following.alias("_next"),
+    ).where("_ask = 1")
+    goes_on = ~F.col("broke") & F.col("_next.linked")
+    return seen.select(
+        "user_id", "seq", "ts", "linked", "last_ts", "broke",
+        (F.col("_last") - F.col("_fails") + 1).alias("fail_count"), F.when(goes_on, F.col("_next.seq")).alias("next_seq"),
     )
-    fails = scanned.where(F.col("_fail"))
-    continues = F.coalesce(
-        F.col("_prev.fail") & (F.col("_us") - F.col("_prev.us") <= span_us), F.lit(False)
-    )
-    starts = fails.withColumn("_start", ~continues)
-    # A run is named by its first failure; every failure finds it as the
-    # latest start at or before itself, which the scan gives per user.
-    start_pos = F.when(F.col("_start"), F.struct(F.col("_us").alias("us"), F.col("seq").alias("seq")))
-    runs = keyed_scan(
-        starts.drop("_prev"),
-        key=["user_id"],
-        order=["ts", "seq"],
-        position=F.col("_us"),
-        scans=[max_before("_run_before", start_pos)],
-        rows_per_slice=rows_per_slice,
-        slices="_slice",
-    ).withColumn("_run", F.when(F.col("_start"), start_pos).otherwise(F.col("_run_before")))
-
-    return _bursts_from_runs(runs, span_us, min_count, block_seconds * MICROS_PER_SECOND)
-
 
-_BURST = "struct<seq:bigint,first:timestamp,last:timestamp,n:bigint>"
-_NO_CARRY = -(2**63)
 
+def failure_bursts(
+    logins: DataFrame, span_seconds: int = 2, min_count: int = 2, bucket_reaches: int = DEFAULT_BUCKET_REACHES
+) -> DataFrame:
+    """Bursts of at least ``min_count`` failures within ``span`` of the first.
 
-def _bursts_from_runs(runs: DataFrame, span_us: int, min_count: int, block_us: int) -> DataFrame:
-    """Split runs of failures into bursts without gathering a whole run.
+    Per user in ``(ts, seq)`` order: a failure opens a burst when none is
+    open; a failure with ``ts <= first + span`` joins it; an open burst whose
+    first failure is more than ``span`` earlier than the next event closes,
+    and a non-failure that comes while it is open discards it. The end of
+    input closes the open burst.
 
-    Each run is cut into time blocks of ``block_us``. Every block of a run
-    holds failures (gaps are at most one span), so the burst still open at a
-    block's end started less than two spans before it. Each block is
-    therefore simulated once per such candidate start (plus "nothing open"
-    for a run's first block), giving bursts closed inside the block and a
-    compact outcome. A fold per run over the block outcomes, whose size is
-    set by the run's duration and not its row count, picks the real
-    candidate of every block and closes the bursts that cross block borders.
+    Which failures open a burst is found by pointer doubling: each points to the one
+    that would open the next burst, and every round follows the pointers of those found
+    so far and doubles all jumps. A row never holds more than one failure, and a series
+    of a million bursts takes 20 rounds. Runs jobs for the rounds when called.
     """
-    if block_us < 2 * span_us:
-        raise ValueError("blocks must be at least two spans long")
-    run_key = ["user_id", "_run_us", "_run_seq"]
-    rows = runs.select(
-        "user_id",
-        F.col("_run.us").alias("_run_us"),
-        F.col("_run.seq").alias("_run_seq"),
-        "seq", "ts", "_us", "_next",
-    ).withColumn("_blk", F.floor((F.col("_us") - F.col("_run_us")) / F.lit(block_us)).cast("bigint"))
-    order = F.struct(F.col("_us"), F.col("seq"))
-    ending = F.struct(F.col("_next.fail").alias("fail"), F.col("_next.us").alias("us"))
-    blocks = rows.groupBy(*run_key, "_blk").agg(
-        F.array_sort(F.collect_list(F.struct(
-            F.col("_us").alias("us"), F.col("seq").alias("seq"), F.col("ts").alias("ts")
-        ))).alias("_rows"),
-        F.max_by(ending, order).alias("_ending"),
-    )
-    # Candidate starts for the next block: the distinct failure times within
-    # two spans of this block's end (a small share of the rows).
-    border = F.col("_run_us") + (F.col("_blk") + 1) * F.lit(block_us)
-    candidates = (
-        rows.where(F.col("_us") >= border - F.lit(2 * span_us))
-        .groupBy(*run_key, (F.col("_blk") + 1).alias("_blk"))
-        .agg(F.array_distinct(F.collect_list(F.col("_us"))).alias("_near"))
-        .select(*run_key, "_blk", F.transform("_near", lambda us: F.struct(us.alias("us"))).alias("_cands"))
-    )
-    blocks = blocks.join(candidates, [*run_key, "_blk"], "left")
-    no_carry = F.array(F.struct(F.lit(_NO_CARRY).alias("us")))
-    blocks = blocks.withColumn(
-        "_cands", F.when(F.col("_blk") == 0, no_carry).otherwise(F.col("_cands"))
-    )
-
-    def state(carried, jn, jlast, done, n, fseq, fus, ffirst, flast):
-        return F.struct(
-            carried.alias("carried"), jn.alias("jn"), jlast.alias("jlast"), done.alias("done"),
-            n.alias("n"), fseq.alias("fseq"), fus.alias("fus"), ffirst.alias("ffirst"), flast.alias("flast"),
-        )
-
-    def closed(acc):
-        burst = F.struct(
-            acc["fseq"].alias("seq"), acc["ffirst"].alias("first"),
-            acc["flast"].alias("last"), acc["n"].alias("n"),
-        )
-        return F.when(acc["n"] >= min_count, F.array_append(acc["done"], burst)).otherwise(acc["done"])
-
-    def simulate(c):
-        init = state(
-            c["us"] != F.lit(_NO_CARRY), F.lit(0).cast("bigint"), F.lit(None).cast("timestamp"),
-            F.array().cast(f"array<{_BURST}>"), F.lit(0).cast("bigint"), F.lit(None).cast("bigint"),
-            F.lit(None).cast("bigint"), F.lit(None).cast("timestamp"), F.lit(None).cast("timestamp"),
-        )
-
-        def step(acc, x):
-            one = F.lit(1).cast("bigint")
-            joins_carry = acc["carried"] & (x["us"] <= c["us"] + span_us)
-            opens = (acc["n"] == 0) | (x["us"] > acc["fus"] + span_us)
-            fresh_done = F.when(acc["n"] > 0, closed(acc)).otherwise(acc["done"])
-            return (
-                F.when(joins_carry, state(
-                    acc["carried"], acc["jn"] + 1, x["ts"], acc["done"], acc["n"], acc["fseq"],
-                    acc["fus"], acc["ffirst"], acc["flast"],
-                ))
-                .when(acc["carried"] | opens, state(
-                    F.lit(False), acc["jn"], acc["jlast"],
-                    F.when(acc["carried"], acc["done"]).otherwise(fresh_done),
-                    one, x["seq"], x["us"], x["ts"], x["ts"],
-                ))
-                .otherwise(state(
-                    acc["carried"], acc["jn"], acc["jlast"], acc["done"], acc["n"] + 1,
-                    acc["fseq"], acc["fus"], acc["ffirst"], x["ts"],
-                ))
-            )
-
-        return F.struct(c["us"].alias("c_us"), F.aggregate(F.col("_rows"), init, step).alias("o"))
-
-    outcomes = blocks.select(
-        *run_key, "_blk", "_ending", F.transform(F.col("_cands"), simulate).alias("_outs")
-    )
-
-    summaries = outcomes.select(
-        *run_key, "_blk", "_ending",
-        F.transform(F.col("_outs"), lambda e: F.struct(
-            e["c_us"].alias("c_us"), e["o"]["carried"].alias("carried"), e["o"]["jn"].alias("jn"),
-            e["o"]["jlast"].alias("jlast"), e["o"]["n"].alias("n"), e["o"]["fseq"].alias("fseq"),
-            e["o"]["fus"].alias("fus"), e["o"]["ffirst"].alias("ffirst"), e["o"]["flast"].alias("flast"),
-        )).alias("_outs"),
-    )
-    per_run = summaries.groupBy(*run_key).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("_blk").alias("blk"), F.col("_outs").alias("outs")))).alias("_blocks"),
-        F.max_by(F.col("_ending"), F.col("_blk")).alias("_end"),
-    )
-
-    def fold_state(fus, fseq, first, n, last, emitted, picks):
-        return F.struct(
-            fus.alias("fus"), fseq.alias("fseq"), first.alias("first"), n.alias("n"),
-            last.alias("last"), emitted.alias("emitted"), picks.alias("picks"),
-        )
-
-    pick_type = "array<struct<blk:bigint,c_us:bigint>>"
-    fold_init = fold_state(
-        F.lit(_NO_CARRY).cast("bigint"), F.lit(None).cast("bigint"), F.lit(None).cast("timestamp"),
-        F.lit(0).cast("bigint"), F.lit(None).cast("timestamp"),
-        F.array().cast(f"array<{_BURST}>"), F.array().cast(pick_type),
-    )
-
-    def fold_step(acc, b):
-        o = F.element_at(F.filter(b["outs"], lambda e: e["c_us"] == acc["fus"]), 1)
-        picks = F.array_append(acc["picks"], F.struct(b["blk"].alias("blk"), acc["fus"].alias("c_us")))
-        total = acc["n"] + o["jn"]
-        last = F.when(o["jn"] > 0, o["jlast"]).otherwise(acc["last"])
-        spanning = F.struct(
-            acc["fseq"].alias("seq"), acc["first"].alias("first"), last.alias("last"), total.alias("n")
-        )
-        emitted = F.when(
-            (b["blk"] > 0) & (total >= min_count), F.array_append(acc["emitted"], spanning)
-        ).otherwise(acc["emitted"])
-        still_open = (b["blk"] > 0) & o["carried"]
-        return F.when(still_open, fold_state(
-            acc["fus"], acc["fseq"], acc["first"], total, last, acc["emitted"], picks,
-        )).otherwise(fold_state(
-            o["fus"], o["fseq"], o["ffirst"], o["n"], o["flast"], emitted, picks,
-        ))
-
-    def fold_finish(acc):
-        end = F.col("_end")
-        interrupted = F.coalesce(~end["fail"], F.lit(False)) & (end["us"] <= acc["fus"] + span_us)
-        final = F.struct(
-            acc["fseq"].alias("seq"), acc["first"].alias("first"), acc["last"].alias("last"), acc["n"].alias("n")
-        )
-        keep = ~interrupted & (acc["n"] >= min_count)
-        return F.struct(
-            F.when(keep, F.array_append(acc["emitted"], final)).otherwise(acc["emitted"]).alias("emitted"),
-            acc["picks"].alias("picks"),
-        )
-
-    folded = per_run.select(*run_key, F.aggregate(F.col("_blocks"), fold_init, fold_step, fold_finish).alias("_f"))
-    crossing = folded.select("user_id", F.explode(F.col("_f.emitted")).alias("b"))
-    picks = folded.select(*run_key, F.explode(F.col("_f.picks")).alias("p")).select(
-        *run_key, F.col("p.blk").alias("_blk"), F.col("p.c_us").alias("_c_us")
-    )
-    chosen = outcomes.select(*run_key, "_blk", F.explode(F.col("_outs")).alias("e")).select(
-        *run_key, "_blk", F.col("e.c_us").alias("_c_us"), F.col("e.o.done").alias("_done")
-    ).join(picks, [*run_key, "_blk", "_c_us"])
-    inside = chosen.select("user_id", F.explode(F.col("_done")).alias("b"))
-
-    bursts = crossing.unionByName(inside)
-    return bursts.select(
-        F.col("b.seq").alias("seq"),
-        "user_id",
-        F.col("b.first").alias("first_fail_ts"),
-        F.col("b.last").alias("last_fail_ts"),
-        F.col("b.n").alias("fail_count"),
-        burst_message(F.col("b.n")).alias("message"),
+    outcomes = written(burst_outcomes(logins, span_seconds, bucket_reaches), "bursts")
+    jumps = outcomes.where("next_seq is not null").select("user_id", "seq", "next_seq")
+    found = outcomes.where("not linked").select("user_id", "seq")
+    follows = []
+    while True:
+        hop = written(found.join(jumps, ["user_id", "seq"]).select("user_id", F.col("next_seq").alias("seq")), "burst-starts")
+        if hop.isEmpty():
+            break
+        follows.append(hop)
+        found = found.unionByName(hop)
+        further = jumps.select("user_id", F.col("seq").alias("next_seq"), F.col("next_seq").alias("_far"))
+        jumps = jumps.join(further, ["user_id", "next_seq"]).select("user_id", "seq", F.col("_far").alias("next_seq"))
+        jumps = written(jumps, "burst-jumps")
+    bursts = outcomes.where("not linked")
+    if follows:
+        bursts = bursts.unionByName(outcomes.join(reduce(DataFrame.unionByName, follows), ["user_id", "seq"], "left_semi"))
+    return bursts.where(~F.col("broke") & (F.col("fail_count") >= min_count)).select(
+        "seq", "user_id", F.col("ts").alias("first_fail_ts"), F.col("last_ts").alias("last_fail_ts"), "fail_count",
+        burst_message(F.col("fail_count")).alias("message"),
     )
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import MICROS_PER_SECOND
+from tidemark.functions.time import MICROS_PER_SECOND, floor_to_step, sooner_than
 from tidemark.operators.scan import (
     DEFAULT_BUCKET_REACHES,
     DEFAULT_ROWS_PER_SLICE,
@@ -65,9 +65,8 @@ def payment_match(
     first_pay = F.min("_pay_pos").over(later.rowsBetween(Window.unboundedPreceding, -1))
     scanned = near.withColumn("_pay", first_pay).where("_own")
     creates = scanned.where(F.col("event_type") == CREATE)
-    in_time = F.coalesce(
-        F.col("_pay.us") < us + F.lit(within_seconds * MICROS_PER_SECOND), F.lit(False)
-    )
+    paid = F.col("_pay.us").isNotNull()
+    in_time = paid & sooner_than(within_seconds * MICROS_PER_SECOND, F.col("_pay.us"), us)
     status = F.when(in_time, F.lit(PAID)).otherwise(F.lit(TIMEOUT))
     return creates.select(
         F.col("seq").alias("create_seq"),
@@ -107,8 +106,8 @@ def deadline_status(
     if grace_seconds is None:
         in_time = F.col("_pay").isNotNull()
     else:
-        deadline = F.col("_create.us") + F.lit((timeout_seconds + grace_seconds) * MICROS_PER_SECOND)
-        in_time = F.coalesce(F.col("_pay.us") <= deadline, F.lit(False))
+        limit_us = (timeout_seconds + grace_seconds) * MICROS_PER_SECOND
+        in_time = F.col("_pay").isNotNull() & sooner_than(limit_us + 1, F.col("_pay.us"), F.col("_create.us"))
     return anchored.select(
         "order_id",
         F.col("_create.ts").alias("create_ts"),
@@ -155,10 +154,7 @@ def payment_exceptions(
 
 def timeout_rate_hourly(matches: DataFrame) -> DataFrame:
     """Per UTC hour of creation: creations, paid, timed out and the timeout share."""
-    hour_us = 3600 * MICROS_PER_SECOND
-    us = F.unix_micros(F.col("create_ts"))
-    hour = F.timestamp_micros(us - F.pmod(us, F.lit(hour_us)))
-    grouped = matches.groupBy(hour.alias("hour_start")).agg(
+    grouped = matches.groupBy(floor_to_step(F.col("create_ts"), 3600).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("creates"),
         F.count_if(F.col("status") == PAID).alias("paid"),
         F.count_if(F.col("status") == TIMEOUT).alias("timed_out"),

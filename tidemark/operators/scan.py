@@ -5,9 +5,9 @@ order: the previous event, the next event matching a predicate, the largest
 value seen so far. A plain ``Window.partitionBy(key)`` sends every event of a
 key to one task, so a key holding a third of the data would run in one task.
 
-* :func:`keyed_scan` cuts all events into equal ranges of their order position,
-  scans each (key, range) by itself and carries what the next ranges need in a
-  summary with one row per key and range.
+* :func:`keyed_scan` cuts all events into ranges of their order position that hold
+  about as many rows each, scans each (key, range) by itself and carries what the
+  next ranges need in a summary with one row per key and range.
 * :func:`time_buckets` is for detectors that only look a fixed time away. It
   groups by key and time bucket and copies the rows near a border into the
   neighbouring bucket, so one shuffle is enough.
@@ -20,7 +20,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import whole_steps
+
 DEFAULT_ROWS_PER_SLICE = 2_000_000
+# Slices of one scan, and the size of the sketch that finds their borders. Its ranks are
+# off by about 1 in 20,000, a fraction of the smallest slice.
+MAX_SLICES = 4096
+SKETCH_SIZE = 32_768
 # Bucket length as a multiple of the time that a detector looks away.
 DEFAULT_BUCKET_REACHES = 6
 
@@ -40,7 +46,7 @@ def time_buckets(
     length = bucket_reaches * reach_us
     us = F.unix_micros(F.col(ts))
     place = F.pmod(us, F.lit(length))
-    own = ((us - place) / F.lit(length)).cast("bigint")
+    own = whole_steps(us, length)
     near, other = (place < reach_us, own - 1) if ahead else (place >= length - reach_us, own + 1)
     if copied is not None:
         near &= copied
@@ -48,6 +54,40 @@ def time_buckets(
     return both.withColumn("_own", F.col("_bucket") == F.col("_home")).drop("_home")
 
 
+def slice_borders(positions: DataFrame, column: str, rows_per_slice: int) -> list[int]:
+    """Positions that cut the rows into slices of about ``rows_per_slice``, from one pass.
+
+    Few far-off positions therefore don't leave all other rows in one slice. Above
+    ``MAX_SLICES`` times as many rows the slices get longer.
+    """
+    kept = F.kll_sketch_agg_bigint(column, F.lit(SKETCH_SIZE))  # about a megabyte at most
+    n, sketch = positions.agg(F.count(column), kept).first()
+    count = min(-(-n // rows_per_slice), MAX_SLICES)
+    if count < 2:
+        return []
+    ranks = _constant_array([i / count for i in range(1, count)], "double")
+    one = positions.sparkSession.createDataFrame([(bytes(sketch),)], "sketch binary")
+    return sorted(set(one.select(F.kll_sketch_get_quantile_bigint("sketch", ranks)).first()[0]))
+
+
+def _constant_array(values: list, kind: str) -> Column:
+    """A constant array from one literal, since thousands of them make a slow plan."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+
+
+def slice_of(position: Column, borders: list[int]) -> Column:
+    """How many ``borders`` are not above ``position``, by binary search."""
+    if not borders:
+        return F.lit(0).cast("bigint")
+    sorted_borders = _constant_array(borders, "bigint")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(borders).bit_length()))])
+
+    def step(below: Column, size: Column) -> Column:
+        return F.when(F.try_element_at(sorted_borders, below + size) <= position, below + size).otherwise(below)
+
+    return F.aggregate(steps, F.lit(0), step).cast("bigint")
+
+
 @dataclass(frozen=True)
 class Scan:
     """One scan output column.
@@ -97,16 +137,16 @@ def keyed_scan(
 ) -> DataFrame:
     """Add one column per ``scans`` entry, computed in ``order`` within ``key``.
 
-    ``position`` is a numeric column that never decreases along ``order``
-    (such as ``seq`` or the event time in microseconds). Its whole extent is cut
-    into equal slices, one for every ``rows_per_slice`` rows, which takes a first
-    pass over the input for its bounds. With ``strict`` and a single order column,
+    ``position`` is an integer column that never decreases along ``order``
+    (such as ``seq`` or the event time in microseconds). It is cut into slices of
+    about ``rows_per_slice`` rows, which takes a first pass over the input for
+    their borders. With ``strict`` and a single order column,
     "earlier" and "later" exclude rows with an equal order value (a range frame);
     otherwise rows are taken in order and ties are broken by the window sort.
 
     ``keep_slices`` keeps the slice column ``_slice`` in the output; a later
     scan over the same key and order can pass ``slices="_slice"`` to reuse
-    it, which skips the pass for bounds and keeps the data where the first
+    it, which skips the pass for borders and keeps the data where the first
     scan's shuffle put it.
     """
     for s in scans:
@@ -117,19 +157,14 @@ def keyed_scan(
     if strict and len(order) != 1:
         raise ValueError("strict scans need a single order column")
 
-    base = df.withColumn("_pos", position.cast("double"))
+    base = df.withColumn("_pos", position.cast("bigint"))
     for i, s in enumerate(scans):
         base = base.withColumn(f"_v{i}", s.expr)
 
     if slices is not None:
         sliced = base.withColumn("_slice", F.col(slices)) if slices != "_slice" else base
     else:
-        bounds = base.agg(F.min("_pos").alias("low"), F.max("_pos").alias("high"), F.count(F.lit(1)).alias("n")).first()
-        low, count = bounds.low or 0.0, max(1, -(-bounds.n // rows_per_slice))
-        width = ((bounds.high or 0.0) - low) / count or 1.0
-        # rows of a later read beyond the bounds fall into the first or last slice
-        slice_of = F.least(F.greatest(F.floor((F.col("_pos") - low) / width), F.lit(0)), F.lit(count - 1))
-        sliced = base.withColumn("_slice", slice_of.cast("bigint"))
+        sliced = base.withColumn("_slice", slice_of(F.col("_pos"), slice_borders(base, "_pos", rows_per_slice)))
 
     ordered = Window.partitionBy(*key, "_slice").orderBy(*order)
     # "after" runs backwards, since a frame that ends at the last row is computed anew for each row

@@ -16,13 +16,22 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import MICROS_PER_SECOND
+from tidemark.functions.time import MICROS_PER_SECOND, whole_steps
 from tidemark.operators.ranking import top_n_per_window
 
 
 def _pane_index(ts: Column, slide_us: int) -> Column:
-    micros = F.unix_micros(ts)
-    return ((micros - F.pmod(micros, F.lit(slide_us))) / F.lit(slide_us)).cast("bigint")
+    return whole_steps(F.unix_micros(ts), slide_us)
+
+
+def _with_window_end(merged: DataFrame, slide_us: int, *columns: str) -> DataFrame:
+    """``columns`` with the time of ``_end`` as ``window_end``.
+
+    Windows that end after the last time that a timestamp can hold are left out.
+    """
+    end = F.try_multiply(F.col("_end"), F.lit(slide_us))
+    placed = merged.where(end.isNotNull()).withColumn("window_end", F.timestamp_micros(end))
+    return placed.select(*columns)
 
 
 # Window lengths in one stretch of time, whose windows one task builds per key.
@@ -64,7 +73,7 @@ def sliding_aggregates(
     Each aggregate is a pair: the expression over events, and the function that
     merges its values, such as ``(F.max("delay"), F.max)`` or
     ``(F.count("*"), F.sum)``. A mean is a merged sum over a merged count. Only
-    non-empty windows appear. ``size_seconds`` must be a whole multiple of
+    non-empty windows appear, and none that ends after the last timestamp. ``size_seconds`` must be a whole multiple of
     ``slide_seconds``; tumbling windows have them equal.
     """
     panes = _checked_panes(size_seconds, slide_seconds)
@@ -76,8 +85,7 @@ def sliding_aggregates(
         merged = per_pane.withColumn("_end", F.col("_pane") + 1)
     else:
         merged = _merge_panes(per_pane, keys, panes, {name: merge(name) for name, (_, merge) in aggregates.items()})
-    end = F.timestamp_micros(F.col("_end") * F.lit(slide_us)).alias("window_end")
-    return merged.select(*keys, end, *aggregates)
+    return _with_window_end(merged, slide_us, *keys, "window_end", *aggregates)
 
 
 def sliding_counts(
@@ -110,7 +118,7 @@ def missed_counts(
     late = placed.where(F.col("_closed") >= F.col("_first"))
     ends = F.sequence(F.col("_first"), F.least(F.col("_closed"), F.col("_first") + (panes - 1)))
     missed = late.select(key, F.explode(ends).alias("_end")).groupBy(key, "_end").agg(F.count(F.lit(1)).alias("cnt"))
-    return missed.select(key, F.timestamp_micros(F.col("_end") * F.lit(slide_us)).alias("window_end"), "cnt")
+    return _with_window_end(missed, slide_us, key, "window_end", "cnt")
 
 
 def tumbling_counts(events: DataFrame, key: str, size_seconds: int, ts: str = "ts") -> DataFrame:
@@ -171,7 +179,4 @@ def approx_sliding_top_n(
     estimates = _merge_panes(
         kept.drop("_r"), [key], panes_per_window, {"cnt": F.sum("_pane_cnt").cast("bigint")}
     )
-    estimates = estimates.select(
-        key, F.timestamp_micros(F.col("_end") * F.lit(slide_us)).alias("window_end"), "cnt"
-    )
-    return top_n_per_window(estimates, key, n)
+    return top_n_per_window(_with_window_end(estimates, slide_us, key, "window_end", "cnt"), key, n)

@@ -309,10 +309,10 @@ def late_lines(spark: SparkSession, folder: str) -> DataFrame:
 def source_delay_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Per line table and 1 h window every 5 min: events and their arrival delays."""
     events = _all_valid_events(spark, folder, keep=("arrived_at",))
-    delay = F.unix_micros("arrived_at") - F.unix_micros("ts")
+    delay = F.unix_micros("arrived_at").cast("decimal(20,0)") - F.unix_micros("ts")
     found = windows.sliding_aggregates(
         events, ["table_name"], *ITEM_WINDOW,
-        {"events": (F.count(F.lit(1)), F.sum), "total": (F.sum(delay.cast("decimal(38,0)")), F.sum), "most": (F.max(delay), F.max)},
+        {"events": (F.count(F.lit(1)), F.sum), "total": (F.sum(delay), F.sum), "most": (F.max(delay), F.max)},
     )
     total = F.col("total").cast("double") / MICROS_PER_SECOND
     return found.select(
