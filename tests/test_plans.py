@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from tidemark.operators import logins
 from tidemark.plans import queries
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -40,20 +41,24 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert "ReadSchema: struct<seq:bigint,arrived_at:timestamp,line:string>" in lag
 
 
+def _few_rows_per_slice(spark, folder):
+    return logins.rapid_failures(queries.ingest_logins(spark, folder), rows_per_slice=50)
+
+
 @pytest.mark.parametrize(
-    "name,exchange",
+    "query,exchange",
     [
-        ("login_rapid_failures", "user_id#, _slice#"), ("login_failure_sequence", "user_id#, _bucket#"),
-        ("order_payment_match", "order_id#, _bucket#"),
-        ("late_lines", "table_name#, _slice#"),
+        (_few_rows_per_slice, "user_id#, _slice#"), (queries.login_failure_sequence, "user_id#, _bucket#"),
+        (queries.order_payment_match, "order_id#, _bucket#"),
+        (lambda spark, folder: logins.burst_outcomes(queries.ingest_logins(spark, folder)), "user_id#, _bucket#"),
     ],
 )
-def test_events_of_a_hot_key_are_dealt_by_key_and_range(spark, sf0001, name, exchange):
+def test_events_of_a_hot_key_are_dealt_by_key_and_range(spark, sf0001, query, exchange):
     """Also when no side of a join is small enough to broadcast."""
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = re.sub(r"#[0-9]+L?", "#", _plan(getattr(queries, name)(spark, sf0001)))
+        plan = re.sub(r"#[0-9]+L?", "#", _plan(query(spark, sf0001)))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     lines = [x.strip(" :+-") for x in plan.splitlines()]
