@@ -18,9 +18,10 @@ from tidemark.operators import logins, orders, ranking, windows
 from tidemark.plans import queries
 from tidemark.session import run_dir
 from tidemark.sources.tables import read_lines, read_text_lines, table_path
-from tidemark.sources.topics import PLACE, fetched_once, publish
+from tidemark.sources.topics import PLACE, fetched_once, publish, received_once, with_record_id
 
 LOGINS_BY_USER = "logins_by_user"
+ORDER_RESULTS = "order_results"
 
 
 @dataclass(frozen=True)
@@ -115,6 +116,26 @@ def login_topic_rekey_job(
     return _with_quarantine(spark, parsed, "records", output, quarantine)
 
 
+def order_results_publish_job(spark: SparkSession, lines: DataFrame, output: str, servers: str | None = None) -> JobReport:
+    """Announce the payment result of every order creation on topic ``order_results``.
+
+    Records are keyed by order and sent in the order of creation. Their headers carry
+    ``create_seq``, by which ``received_once`` drops those that a repeated task sent again.
+    The records are written to ``output``, and with ``servers`` also sent to the topic.
+    """
+    results = orders.payment_match(ing.ingest(lines, ing.ORDER))
+    order_id = F.col("order_id").cast("string")
+    records = results.select(
+        "create_ts", "create_seq", F.lit(ORDER_RESULTS).alias("topic"), F.encode(order_id, "UTF-8").alias("key"),
+        F.encode(F.concat_ws(",", order_id, "message"), "UTF-8").alias("value"),
+    )
+    ordered = with_record_id(records, "create_seq").repartition("key").sortWithinPartitions("create_ts", "create_seq")
+    ordered.select("topic", "key", "value", "headers").write.mode("overwrite").parquet(output)
+    if servers:
+        publish(ordered, servers)
+    return JobReport({"records": output}, spark.read.parquet(output).count(), 0)
+
+
 def _with_quarantine(spark: SparkSession, parsed: DataFrame, name: str, output: str, quarantine: str) -> JobReport:
     ing.rejected_lines(parsed).write.mode("overwrite").parquet(quarantine)
     rows, rejected = (spark.read.parquet(path).count() for path in (output, quarantine))
@@ -169,3 +190,10 @@ def login_topic_rekey(spark: SparkSession, folder: str) -> DataFrame:
     records = spark.read.parquet(table_path(folder, "login_records"))
     report = login_topic_rekey_job(spark, records, f"{base}/records", f"{base}/rejected")
     return spark.read.parquet(report.outputs["records"])
+
+
+def order_results_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment results as topic records, written and read back with each id counted once."""
+    output = run_dir(spark, "order-results-topic")
+    order_results_publish_job(spark, read_lines(spark, folder, "order_lines"), output)
+    return received_once(spark.read.parquet(output), "create_seq").select("create_seq", "topic", "key", "value")

@@ -8,6 +8,8 @@ the arrival order.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,9 +45,32 @@ def fetched_once(records: DataFrame) -> DataFrame:
     )
 
 
+RECORD_ID = "record_id"
+
+
+def with_record_id(records: DataFrame, id_column: str) -> DataFrame:
+    """Add ``headers`` that carry ``id_column``, so that a record sent again can be told from a new one."""
+    value = F.encode(F.col(id_column).cast("string"), "UTF-8")
+    return records.withColumn("headers", F.array(F.struct(F.lit(RECORD_ID).alias("key"), value.alias("value"))))
+
+
+def received_once(records: DataFrame, id_column: str, delay: str | None = None) -> DataFrame:
+    """Topic records with the id from their headers as ``id_column``, each id once.
+
+    Ids are whole numbers. A stream needs ``delay``, how much later than the first
+    (by ``timestamp``) a repeated record may come; ids are forgotten after that.
+    """
+    found = F.filter("headers", lambda h: h["key"] == RECORD_ID)
+    named = records.withColumn(id_column, F.decode(F.get(found, 0)["value"], "UTF-8").cast("bigint")).drop("headers")
+    if not records.isStreaming:
+        return named.dropDuplicates([id_column])
+    return named.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark([id_column])
+
+
 def publish(records: DataFrame, bootstrap_servers: str, **options: str) -> None:
     """Write records to Kafka (needs the Spark Kafka connector on the classpath)."""
-    writer = records.select("topic", "key", "value").write.format("kafka")
+    columns = [c for c in ("topic", "key", "value", "headers") if c in records.columns]
+    writer = records.select(*columns).write.format("kafka")
     writer = writer.option("kafka.bootstrap.servers", bootstrap_servers)
     for name, value in options.items():
         writer = writer.option(name, value)
@@ -71,6 +96,31 @@ def subscribe(
     return reader.load()
 
 
+def partition_streams(
+    spark: SparkSession, bootstrap_servers: str, topic: str, partitions: int, starting_offsets: str = "latest", **options: str
+) -> list[DataFrame]:
+    """One stream per partition of ``topic``, so that each has progress and offsets of its own.
+
+    Rows have the columns of ``PLACE`` and ``line``.
+    """
+    streams = []
+    for number in range(partitions):
+        reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+        reader = reader.option("assign", json.dumps({topic: [number]})).option("startingOffsets", starting_offsets)
+        for name, value in options.items():
+            reader = reader.option(name, value)
+        streams.append(placed_records(reader.load()))
+    return streams
+
+
+def placed_records(records: DataFrame) -> DataFrame:
+    """Topic records as lines with their ``PLACE``."""
+    return records.select(
+        F.col("timestamp").alias("stored_at"), F.col("partition").cast("bigint").alias("topic_partition"),
+        F.col("offset").alias("topic_offset"), F.decode("value", "UTF-8").alias("line"),
+    )
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """Topic records as a line table: ``seq`` from the offset (or a ``seq``
     column), ``arrived_at`` from the record time, ``line`` from the value."""

@@ -11,6 +11,8 @@ stops.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,10 +20,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.operators import ingest as ing
 from tidemark.operators import orders as batch_orders
 from tidemark.operators import ranking
-from tidemark.sources.topics import decode_records
+from tidemark.sources.topics import PLACE, decode_records
 from tidemark.streaming import detectors, windows
+from tidemark.sources.streams import line_files
 from tidemark.streaming.ingest import land_lines
 from tidemark.streaming.sinks import write_batch
+from tidemark.streaming.tables import keep_top_table, number_lines
 
 ITEM_WINDOW = (3600, 300)
 URL_WINDOW = (600, 5)
@@ -102,6 +106,26 @@ def hot_items_from_topic(records, output, checkpoint, trigger=None) -> Streaming
     return hot_items(decode_records(records), output, checkpoint, trigger, report=True)
 
 
+def live_hot_items(lines, table, counts, checkpoint, trigger=None) -> StreamingQuery:
+    """Keep the top 3 items of every window in ``table``, corrected by views that come late."""
+    views = ing.ingest(lines, ing.BEHAVIOR).where(F.col("behavior") == "pv")
+    return keep_top_table(views, "item_id", 3, *ITEM_WINDOW, table, counts, checkpoint, _trigger(trigger))
+
+
+def log_rapid_failures(text, numbered, output, checkpoint, trigger=None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Rapid-failure warnings from a plain-text log, with the number of the log line as ``line_no``.
+
+    The first query numbers the lines into the folder ``numbered``, the second reads them from
+    there. With the default trigger, which stops at the end, the second starts after the first.
+    """
+    first = number_lines(text, numbered, f"{checkpoint}-numbers", _trigger(trigger))
+    if trigger is None:
+        first.awaitTermination()
+    lines = line_files(text.sparkSession, f"{numbered}/batch=*")
+    warnings = detectors.rapid_failures(ing.ingest(lines, ing.LOGIN)).withColumnRenamed("seq", "line_no")
+    return first, _append(warnings, output, checkpoint, trigger)
+
+
 # Detectors --------------------------------------------------------------------
 
 def rapid_failures(lines, output, checkpoint, trigger=None) -> StreamingQuery:
@@ -110,6 +134,26 @@ def rapid_failures(lines, output, checkpoint, trigger=None) -> StreamingQuery:
     return _append(warnings, output, checkpoint, trigger)
 
 
+def topic_rapid_failures(partitions: list[DataFrame], output, quarantine, checkpoint, trigger=None):
+    """Rapid-failure warnings from a topic whose partitions each hold some of a user's logins.
+
+    ``partitions`` has a stream for each partition (see ``partition_streams``). Spark takes the
+    smallest of their watermarks, so a warning waits for the partition that lags most, and
+    restarts each stream at its own offset. Returns two queries: the warnings, and the
+    records with invalid lines, which advance their partition's progress like all others.
+    """
+    # Spark drops what is at the watermark, while records stored at the same time may still come
+    watched = reduce(DataFrame.unionByName, [p.withWatermark("stored_at", "1 millisecond") for p in partitions])
+    parsed = ing.parse_lines(watched.withColumn("seq", F.col("topic_offset")), ing.LOGIN, PLACE)
+    warnings = detectors.rapid_failures_by_place(ing.valid_events(parsed, ing.LOGIN, PLACE))
+    rejected = parsed.where(F.col("reason").isNotNull()).select(*PLACE, "line", "reason")
+    rejected = rejected.dropDuplicatesWithinWatermark(["topic_partition", "topic_offset"])
+    return (
+        _append(warnings, output, checkpoint, trigger),
+        _append(rejected, quarantine, f"{checkpoint}-rejected", trigger),
+    )
+
+
 def failure_sequence(lines, output, checkpoint, trigger=None, tap=None, tap_checkpoint=None):
     """Adjacent failures in event time (0 s watermark). With ``tap``, every
     parsed event is also written unchanged to that folder by a second query."""
@@ -144,6 +188,11 @@ def payment_match(lines, paid_output, timeout_output, checkpoint, trigger=None)
     return writer.option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start()
 
 
+def unpaid_orders(lines, output, checkpoint, trigger=None) -> StreamingQuery:
+    """Creations not paid within 10 min, once the watermark passes their deadline."""
+    return _append(detectors.unpaid_orders(ing.ingest(lines, ing.ORDER), delay_seconds=ORDER_DELAY), output, checkpoint, trigger)
+
+
 def deadline_status(lines, output, checkpoint, trigger=None, grace_seconds=0) -> StreamingQuery:
     """Each order's verdict once the watermark passes its deadline."""
     verdicts = detectors.deadline_status(
