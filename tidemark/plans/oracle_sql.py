@@ -475,7 +475,58 @@ SELECT topic_partition, topic_offset, 'logins_by_user' AS topic, encode(p.user_i
 FROM login_parsed p JOIN login_lines l USING (seq) WHERE reason IS NULL
 """
 
+# The log has no empty messages; its lines are numbered from 1.
+LOGIN_LOG_TAIL_SQL = _with(
+    """
+login_lines AS (
+  SELECT row_number() OVER (ORDER BY seq) AS seq, line FROM main.login_lines WHERE line IS NOT NULL
+)""", LOGIN_PARSED_CTE, LOGIN_RAPID_FAILURES_CTE) + "SELECT seq AS line_no, * EXCLUDE (seq) FROM rapid"
+
+ORDER_RESULTS_PUBLISH_SQL = _with(ORDER_PARSED_CTE, ORDER_PAYMENT_MATCH_CTE) + """
+SELECT create_seq, 'order_results' AS topic, encode(order_id::VARCHAR) AS key, encode(order_id || ',' || message) AS value
+FROM match_result
+"""
+
+CATEGORY_FUNNEL_SQL = _with(BEHAVIOR_PARSED_CTE) + """,
+views AS (SELECT category_id, user_id, min(ts) AS viewed FROM page_view_events GROUP BY ALL),
+carts AS (
+  SELECT category_id, user_id, min(ts) AS put FROM views JOIN behavior_events USING (category_id, user_id)
+  WHERE behavior = 'cart' AND ts >= viewed GROUP BY ALL
+),
+buys AS (
+  SELECT category_id, user_id, max(ts) AS bought FROM views JOIN behavior_events USING (category_id, user_id)
+  WHERE behavior = 'buy' AND ts >= viewed GROUP BY ALL
+)
+SELECT category_id, count(*) AS viewers, count(put) AS carters, count(bought) AS buyers,
+  count(*) FILTER (bought >= put) AS cart_buyers
+FROM views LEFT JOIN carts USING (category_id, user_id) LEFT JOIN buys USING (category_id, user_id) GROUP BY category_id
+"""
+
+PAGE_FLOW_SQL = _with(ACCESS_PARSED_CTE) + """,
+placed AS (
+  SELECT *, coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER w) > 1800000000, true) AS starts,
+    coalesce(epoch_us(lead(ts) OVER w) - epoch_us(ts) > 1800000000, true) AS ends, lead(url) OVER w AS following
+  FROM access_events WINDOW w AS (PARTITION BY ip ORDER BY ts, seq)
+),
+steps AS (SELECT url, following, count(*) AS n FROM placed WHERE NOT ends AND following <> url GROUP BY ALL),
+likely AS (SELECT * FROM steps QUALIFY row_number() OVER (PARTITION BY url ORDER BY n DESC, following) = 1)
+SELECT url, count(*) AS requests, count(*) FILTER (starts) AS entries, count(*) FILTER (ends) AS exits,
+  any_value(l.following) AS next_url, coalesce(any_value(l.n), 0) AS next_cnt
+FROM placed LEFT JOIN likely l USING (url) GROUP BY url
+"""
+
+BREACH_FOLLOWUP_REQUESTS_SQL = _with(ACCESS_PARSED_CTE) + f""",
+alerts AS ({LOGIN_BREACH_ALERTS_SQL})
+SELECT r.seq, r.ip, r.ts, r.method, r.url, a.seq AS breach_seq, a.user_id, a.success_ts
+FROM access_events r JOIN alerts a ON a.ip = r.ip AND r.ip <> ''
+  AND epoch_us(r.ts) >= epoch_us(a.success_ts) AND epoch_us(r.ts) < epoch_us(a.success_ts) + 3600000000
+QUALIFY row_number() OVER (PARTITION BY r.seq ORDER BY a.success_ts DESC, a.seq DESC) = 1
+"""
+
 ORACLE_SQL = {
+    "category_funnel": CATEGORY_FUNNEL_SQL,
+    "page_flow": PAGE_FLOW_SQL,
+    "breach_followup_requests": BREACH_FOLLOWUP_REQUESTS_SQL,
     "payment_exceptions": PAYMENT_EXCEPTIONS_SQL,
     "login_breach_alerts": LOGIN_BREACH_ALERTS_SQL,
     "shopper_sessions": SHOPPER_SESSIONS_SQL,

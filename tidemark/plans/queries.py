@@ -179,6 +179,27 @@ def shopper_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return runs.sessions(ingest_behavior(spark, folder))
 
 
+def category_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: shoppers who viewed, then put into the cart, then bought something of it."""
+    kind = F.col("behavior")
+    events = ingest_behavior(spark, folder).where(kind.isin(PAGE_VIEW, "cart", "buy"))
+    each = events.groupBy("category_id", "user_id").agg(
+        F.min(F.when(kind == PAGE_VIEW, F.col("ts"))).alias("viewed"),
+        F.max(F.when(kind == "cart", F.col("ts"))).alias("last_cart"),
+        F.max(F.when(kind == "buy", F.col("ts"))).alias("last_buy"),
+    ).where("viewed is not null")
+    # only for those who may have done all three, the first cart after the view decides
+    both = each.where("last_cart >= viewed and last_buy >= viewed").select("category_id", "user_id", "viewed")
+    carts = events.where(kind == "cart").join(both, ["category_id", "user_id"]).where("ts >= viewed")
+    first = carts.groupBy("category_id", "user_id").agg(F.min("ts").alias("first_cart"))
+    return each.join(first, ["category_id", "user_id"], "left").groupBy("category_id").agg(
+        F.count(F.lit(1)).alias("viewers"),
+        F.count_if(F.col("last_cart") >= F.col("viewed")).alias("carters"),
+        F.count_if(F.col("last_buy") >= F.col("viewed")).alias("buyers"),
+        F.count_if(F.col("last_buy") >= F.col("first_cart")).alias("cart_buyers"),
+    )
+
+
 # URLs ------------------------------------------------------------------------
 
 def url_window_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,6 +224,11 @@ def approx_hot_urls(spark: SparkSession, folder: str) -> DataFrame:
     ).select("window_end", "rank", "url", "cnt")
 
 
+def page_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Per URL: visits that begin and end there, and where visitors go next."""
+    return runs.page_flow(ingest_access_log(spark, folder))
+
+
 # Logins ----------------------------------------------------------------------
 
 def login_rapid_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,6 +266,11 @@ def login_breach_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return runs.breaches(ingest_logins(spark, folder))
 
 
+def breach_followup_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """What an address requested in the hour after it broke into an account."""
+    return runs.requests_after(login_breach_alerts(spark, folder), ingest_access_log(spark, folder))
+
+
 def login_warning_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: rapid-failure warnings, failing addresses and time span."""
     events = ingest_logins(spark, folder)
