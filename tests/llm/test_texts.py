@@ -122,15 +122,26 @@ def test_near_copies_of_one_original_that_differ_from_each_other(spark, monkeypa
     assert {r.component_id for r in neardup.near_duplicates(df).collect()} == {0}
 
 
-def test_all_open_pairs_are_compared_once(spark, monkeypatch):
+def test_similar_sets_that_are_not_connected_are_all_compared(spark, monkeypatch):
     monkeypatch.setattr(neardup, "BLOCK", 3)
-    rng = random.Random(5)
-    reps = [(k, 10, [rng.randint(0, 2), 3 + rng.randint(0, 2)], [rng.randint(0, 3)]) for k in range(60)]
+    rng, sets = random.Random(5), {}
+    for k in range(90):
+        base = range(k % 4 * 30, k % 4 * 30 + rng.randint(20, 30))
+        sets[k] = sorted({x if rng.random() > 0.06 else rng.randint(200, 260) for x in base})
     roots = {k: k % 7 if k % 3 else 0 for k in range(7, 60)}
-    df = spark.createDataFrame(reps, "doc_id long, n_shingles long, left array<long>, right array<long>")
+    df = spark.createDataFrame(list(sets.items()), "doc_id long, shingles array<long>")
     got = neardup.open_pairs(df, spark.createDataFrame(list(roots.items()), "node long, root long"), 80).collect()
-    meet = [(a[0], b[0]) for a in reps for b in reps if b[0] < a[0] and set(a[2]) & set(b[2]) and a[3] == b[3]]
-    assert sorted(map(tuple, got)) == [(a, b) for a, b in meet if roots.get(a, a) != roots.get(b, b)]
+    found = {(r.a, r.b) for r in got}
+    apart = {(a, b) for a in sets for b in sets if b < a and roots.get(a, a) != roots.get(b, b)}
+    similar = {(a, b) for a, b in apart if 100 * len({*sets[a]} & {*sets[b]}) >= 80 * len({*sets[a]} | {*sets[b]})}
+    assert len(got) == len(found) and similar and similar <= found <= apart
+
+
+def test_copies_that_differ_too_much_form_no_pairs(spark):
+    """Every set has 80 numbers in common with all others and 20 of its own."""
+    sets = [(k, [*range(80), *range(1000 + 20 * k, 1020 + 20 * k)]) for k in range(300)]
+    df = spark.createDataFrame(sets, "doc_id long, shingles array<long>")
+    assert neardup.open_pairs(df, spark.createDataFrame([], "node long, root long"), 80).count() == 0
 
 
 def test_near_duplicates_of_nothing(nothing):

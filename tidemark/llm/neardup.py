@@ -18,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import settled
@@ -113,32 +113,48 @@ def table_rows(reps: DataFrame) -> DataFrame:
     return rows.join(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "bucket")
 
 
-def open_pairs(reps: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """``a`` and ``b``, once each, for documents that meet in a table but are not connected.
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each document, one of which any similar document must also have.
 
-    Documents are compared within each left sub-key. Those of its largest group need
+    Shingles are ordered by the number of ``sets`` that hold them. ``rank`` counts from 1
+    and includes those that no other set has, which get no row.
+    """
+    each = sets.select("doc_id", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("key"))
+    shared = each.groupBy("key").agg(F.count("*").alias("n_docs")).where("n_docs > 1")
+    own = Window.partitionBy("doc_id")
+    place = F.row_number().over(own.orderBy("n_docs", "key")) + F.col("n_shingles") - F.count("*").over(own)
+    ranked = each.join(shared, "key").select("doc_id", "n_shingles", "key", place.alias("rank"))
+    return ranked.where(F.col("rank") <= F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1)
+
+
+def open_pairs(sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """``a`` and ``b``, once each, for all documents in ``sets`` that may be similar but are not connected.
+
+    Two sets with so much in common share one of their rarest shingles; how many of these
+    count follows from both sizes. Copies that differ too much from each other have only
+    shingles of their own there, so a large group of them forms no pairs.
+
+    Documents are compared within each such shingle. Those of its largest group need
     no comparison with each other, so only the others meet all. Both sides are dealt
-    into blocks, so that a frequent sub-key is spread over many tasks.
+    into blocks, so that a frequent shingle is spread over many tasks.
     """
-    known = reps.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    known = known.withColumn("root", F.coalesce("root", "doc_id")).select("doc_id", "n_shingles", "root", "left", "right")
-    each = known.withColumn("key", F.explode("left"))
+    each = rare_shingles(sets, percent).join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    each = settled(each.withColumn("root", F.coalesce("root", "doc_id")), "rare-shingles")
     groups = each.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key")
     groups = groups.agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("n_roots"))
     across, down = F.ceil(F.col("n") / BLOCK), F.ceil((F.col("n") - F.col("main.n")) / BLOCK)
     groups = groups.where("n_roots > 1").select("key", F.col("main.root").alias("main"), across.alias("across"), down.alias("down"))
-    each = settled(each.join(groups, "key"), "open-keys")
+    each = each.join(groups, "key")
     own_row, own_column = (F.pmod(F.xxhash64("doc_id"), F.col(n)) for n in ("down", "across"))
     rows, columns = (F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1)) for n in ("down", "across"))
     x = each.where("root <> main").withColumn("i", own_row).withColumn("j", columns).alias("x")
     y = each.withColumn("j", own_column).withColumn("i", rows).alias("y")
     same_block = (F.col("x.key") == F.col("y.key")) & (F.col("x.i") == F.col("y.i")) & (F.col("x.j") == F.col("y.j"))
     apart = (F.col("x.root") != F.col("y.root")) & ((F.col("y.root") == F.col("y.main")) | (F.col("y.doc_id") < F.col("x.doc_id")))
-    small, large = (f("x.n_shingles", "y.n_shingles") for f in (F.least, F.greatest))
-    meet = (100 * small >= percent * large) & F.arrays_overlap("x.right", "y.right")
-    once = F.array_min(F.array_intersect("x.left", "y.left")) == F.col("x.key")
+    common = F.ceil((F.col("x.n_shingles") + F.col("y.n_shingles")) * percent / (100 + percent))  # the least that similar sets share
+    within = [F.col(f"{d}.rank") <= F.col(f"{d}.n_shingles") - common + 1 for d in "xy"]
     a, b = F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")
-    return x.join(y, same_block & apart & meet & once).select(a, b)
+    return x.join(y, same_block & apart & within[0] & within[1]).select(a, b).distinct()
 
 
 def links(docs: DataFrame, reps: DataFrame, size: int, percent: int) -> DataFrame:
@@ -147,8 +163,9 @@ def links(docs: DataFrame, reps: DataFrame, size: int, percent: int) -> DataFram
     At first each table links its documents to one of them, so no table costs more
     than its rows. Documents that are connected then count as one, and the one with
     the most links so far leads: an original gathers its copies, also where these
-    differ too much from each other. When that confirms nothing new, all pairs that
-    meet in a table and are still apart are compared, so no candidate is left.
+    differ too much from each other. When that confirms nothing new, the documents that
+    still meet others in a table are compared through their rarest shingles, so no
+    link between them is left.
     """
     rows = settled(table_rows(reps), "shared-tables")
     sought = rows.select("doc_id").distinct()
@@ -181,7 +198,9 @@ def links(docs: DataFrame, reps: DataFrame, size: int, percent: int) -> DataFram
         tried = tried.union(new)
         if new.where("linked").isEmpty():
             break
-    rest = open_pairs(reps.join(sought, "doc_id", "left_semi"), roots, percent).join(tried, ["a", "b"], "left_anti")
+    still = one.join(lead.select("bucket"), "bucket").select("bucket", "root")
+    still = grouped.join(still, ["bucket", "root"], "left_semi").select("doc_id").distinct()
+    rest = open_pairs(sets.join(still, "doc_id", "left_semi"), roots, percent).join(tried, ["a", "b"], "left_anti")
     return found.union(judged(rest).where("linked").select("a", "b"))
 
 
