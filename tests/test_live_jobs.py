@@ -18,7 +18,7 @@ from tidemark.plans.oracle_sql import ORDER_RESULTS_PUBLISH_SQL
 from tidemark.sources import topics
 from tidemark.sources.streams import line_files, log_files
 from tidemark.streaming import jobs
-from tidemark.streaming.detectors import unpaid_orders
+from tidemark.streaming.detectors import deadline_status, unpaid_orders
 
 
 def _finish(started) -> None:
@@ -139,3 +139,15 @@ def test_unpaid_orders_of_a_stream(spark, tmp_path):
     query = found.writeStream.format("memory").queryName("unpaid").trigger(availableNow=True).start()
     query.awaitTermination()
     assert sorted(r.order_id for r in spark.table("unpaid").where(F.col("pay_ts").isNull()).collect()) == [2, 3, 4]
+
+
+def test_an_order_number_used_again_is_judged_afresh(spark, tmp_path):
+    """The first order was paid and decided; the second one, nine days later, never is."""
+    schema, now, later = "seq long, arrived_at timestamp, line string", dt.datetime(2026, 3, 2), 9 * 86_400
+    chunks = [[("1,create", 0), ("1,pay", 5)], [("-1,end", 3000)], [("1,create", later)], [("-1,end", later + 3000)]]
+    for i, chunk in enumerate(chunks):
+        _add(spark, tmp_path, i, [(10 * i + k, now, f"{e},{T0 + t}") for k, (e, t) in enumerate(chunk)], schema)
+    found = deadline_status(ing.ingest(line_files(spark, str(tmp_path), 1), ing.ORDER))
+    found.writeStream.format("memory").queryName("verdicts").trigger(availableNow=True).start().awaitTermination()
+    rows = spark.table("verdicts").where("order_id = 1").orderBy("create_ts").collect()
+    assert [(r.status, r.pay_ts is None) for r in rows] == [("paid", False), ("timeout", True)]
