@@ -21,7 +21,7 @@ from tidemark.operators import ingest as ing
 from tidemark.operators import orders as batch_orders
 from tidemark.operators import ranking
 from tidemark.sources.topics import PLACE, decode_records
-from tidemark.streaming import detectors, windows
+from tidemark.streaming import detectors, timers, windows
 from tidemark.sources.streams import line_files
 from tidemark.streaming.ingest import land_lines
 from tidemark.streaming.sinks import write_batch
@@ -174,8 +174,17 @@ def failure_bursts(lines, output, checkpoint, trigger=None) -> StreamingQuery:
 
 def payment_match(lines, paid_output, timeout_output, checkpoint, trigger=None) -> StreamingQuery:
     """Payment matches routed by status: paid rows and timeouts to two folders."""
-    matches = detectors.payment_match(ing.ingest(lines, ing.ORDER), delay_seconds=ORDER_DELAY)
+    return _routed(detectors.payment_match(ing.ingest(lines, ing.ORDER), delay_seconds=ORDER_DELAY), paid_output, timeout_output, checkpoint, trigger)
 
+
+def payment_match_by_timers(lines, paid_output, timeout_output, checkpoint, trigger=None) -> StreamingQuery:
+    """``payment_match`` with a timer per open creation, for more open orders than memory holds."""
+    with timers.timer_store(lines.sparkSession):
+        matches = timers.payment_match(ing.ingest(lines, ing.ORDER), delay_seconds=ORDER_DELAY)
+        return _routed(matches, paid_output, timeout_output, checkpoint, trigger)
+
+
+def _routed(matches: DataFrame, paid_output, timeout_output, checkpoint, trigger) -> StreamingQuery:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
@@ -199,3 +208,10 @@ def deadline_status(lines, output, checkpoint, trigger=None, grace_seconds=0) ->
         ing.ingest(lines, ing.ORDER), 600, grace_seconds, delay_seconds=ORDER_DELAY
     )
     return _append(verdicts, output, checkpoint, trigger)
+
+
+def deadline_status_by_timers(lines, output, checkpoint, trigger=None, grace_seconds=0) -> StreamingQuery:
+    """``deadline_status`` with a timer per creation, for more open orders than memory holds."""
+    with timers.timer_store(lines.sparkSession):
+        verdicts = timers.deadline_status(ing.ingest(lines, ing.ORDER), 600, grace_seconds, delay_seconds=ORDER_DELAY)
+        return _append(verdicts, output, checkpoint, trigger)
