@@ -89,7 +89,7 @@ def pieces(path: str) -> Pieces:
 @lru_cache(maxsize=1)
 def token_lengths(path: str) -> np.ndarray:
     """Bytes of each id of a byte-level vocabulary, which writes every byte as one character."""
-    known = encoder(path).tokenizer.get_vocab()
+    known = encoder(path, special=False).tokenizer.get_vocab()
     out = np.zeros(max(known.values()) + 1, dtype=np.int64)
     for token, i in known.items():
         out[i] = len(token)
@@ -112,7 +112,7 @@ class Aligned:
             return
         spaced = pc.binary_join_element_wise(" ", texts.filter(full), "")
         data, borders = bytes_of(spaced)
-        a_ids, a_edges = encoder(a).encode_all(spaced)
+        a_ids, a_edges = encoder(a, special=False).encode_all(spaced)
         b_ids, b_edges, right = pieces(b).encode_all(data, borders)
         sizes = (token_lengths(a), pieces(b).lengths)
         spelt = np.append(0, np.cumsum(sizes[0][a_ids]))[a_edges]

@@ -14,6 +14,8 @@ one found, which at first is the best-fit packing.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,21 +65,14 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int =
     )
 
 
-def fillings(left: np.ndarray, room: int, width: int) -> list[list[int]]:
-    """Undominated ways to fill ``room`` with the pieces ``left`` (counts by length).
+def likely_fillings(left: np.ndarray, room: int, width: int) -> list[list[int]]:
+    """Up to ``width`` good ways to fill ``room`` with the pieces ``left`` (counts by length).
 
-    One piece that fits exactly dominates every other filling. Otherwise come
-    two, then three pieces that leave no waste, the most even first so that small
-    pieces stay for later, and last the filling that best fit would choose.
+    First come two, then three pieces that leave no waste, the most even first so that
+    small pieces stay for later, and last the filling that best fit would choose.
     """
-    if room <= 0:
-        return [[]]
-    if left[room]:
-        return [[room]]
     there = left[: room + 1] > 0
     sizes = np.flatnonzero(there)
-    if not len(sizes):
-        return [[]]
 
     def pairs(total: int, most: int) -> list[list[int]]:
         small = np.arange(total // 2, 0, -1)
@@ -91,7 +86,7 @@ def fillings(left: np.ndarray, room: int, width: int) -> list[list[int]]:
         if len(found) >= width:
             break
     if len(found) < width:
-        best, rest, used = [], room, {}
+        best, rest = [], room
         for x in sizes[::-1].tolist():
             n = min(int(left[x]), rest // x)
             if n > 0:
@@ -101,11 +96,50 @@ def fillings(left: np.ndarray, room: int, width: int) -> list[list[int]]:
     return found[:width]
 
 
+def fillings(left: np.ndarray, room: int, width: int) -> Iterator[list[int] | None]:
+    """All undominated ways to fill ``room`` with the pieces ``left``, the likely ones first.
+
+    One piece that fits exactly dominates every other filling. A filling is also dominated
+    if a longer piece that is left could take the place of one or two of its pieces, or of
+    none. Each of those gives None, so that the caller can count the work.
+    """
+    room = max(room, 0)
+    sizes = np.flatnonzero(left[: room + 1])[::-1].tolist()
+    if not sizes or sizes[0] == room:
+        yield sizes[:1]
+        return
+    likely = likely_fillings(left, room, width)
+    yield from likely
+    tried = {tuple(sorted(x, reverse=True)) for x in likely}
+
+    def dominated(filling: list[int], waste: int) -> bool:
+        used = Counter(filling)
+        spare = [x for x in reversed(sizes) if left[x] > used[x]]
+        kinds = sorted(used)
+        both = {x + y for i, x in enumerate(kinds) for y in kinds[i:] if x != y or used[x] > 1}
+
+        def fits(least: int, most: int) -> bool:
+            at = bisect_left(spare, least)
+            return at < len(spare) and spare[at] <= most
+
+        return fits(1, waste) or any(fits(x + 1, x + waste) for x in kinds) or any(fits(x, x + waste) for x in both)
+
+    def extend(filling: list[int], at: int, rest: int) -> Iterator[list[int] | None]:
+        for i in range(at, len(sizes)):
+            x = sizes[i]
+            for n in range(min(int(left[x]), rest // x), 0, -1):
+                yield from extend(filling + [x] * n, i + 1, rest - n * x)
+        yield None if tuple(filling) in tried or dominated(filling, rest) else filling
+
+    yield from extend([], 0, room)
+
+
 def plan(counts: dict[int, int], capacity: int, nodes: int = 10_000, width: int = 4) -> list[Pattern]:
     """Few sequences of ``capacity`` that hold ``counts`` pieces of each length.
 
-    ``nodes`` bounds the search. When it runs out, the best packing found so far
-    is used; it never needs more sequences than best fit.
+    ``nodes`` bounds the search, which otherwise ends with the fewest possible. When it
+    runs out, the best packing found so far is used; it never needs more sequences than
+    best fit. ``width`` is the number of fillings tried before all others.
     """
     left = np.zeros(capacity + 1, dtype=np.int64)
     for length, n in counts.items():
@@ -113,9 +147,9 @@ def plan(counts: dict[int, int], capacity: int, nodes: int = 10_000, width: int
     lengths = np.arange(capacity + 1)
     least = max(-(-int(left @ lengths) // capacity), int(left[capacity // 2 + 1 :].sum()))
 
-    def use(filling: list[int]) -> Pattern:
+    def use(filling: list[int], once: bool = False) -> Pattern:
         sizes, n = np.unique(filling, return_counts=True)
-        times = int((left[sizes] // n).min())
+        times = 1 if once else int((left[sizes] // n).min())
         left[sizes] -= n * times
         return dict(zip(sizes.tolist(), n.tolist())), times
 
@@ -127,11 +161,14 @@ def plan(counts: dict[int, int], capacity: int, nodes: int = 10_000, width: int
         at = np.flatnonzero(left)
         return int(at[-1]) if len(at) else 0
 
-    def options(k: int) -> list[list[int]]:
-        left[k] -= 1
-        found = [[k, *x] for x in fillings(left, capacity - k, width)]
-        left[k] += 1
-        return found[::-1]
+    def options(k: int) -> Iterator[tuple[list[int], bool] | None]:
+        """Sequences with a piece of length ``k``: each as often as it can be, then each once."""
+        own = left.copy()
+        own[k] -= 1
+        for once in (False, True):
+            for x in fillings(own, capacity - k, width):
+                repeats = x is not None and all(left[y] >= 2 * n for y, n in Counter([k, *x]).items())
+                yield None if x is None or once and not repeats else ([k, *x], once)
 
     best: list[Pattern] = []
     while k := longest():  # best fit, the first incumbent
@@ -151,13 +188,15 @@ def plan(counts: dict[int, int], capacity: int, nodes: int = 10_000, width: int
     opened = 0
     stack = [options(longest())] if fewest > least else []
     while stack and opened < nodes and fewest > least:
-        if not stack[-1]:
+        opened += 1
+        option = next(stack[-1], ())
+        if option == ():
             stack.pop()
             if path:
                 undo(path.pop())
+        if not option:
             continue
-        path.append(use(stack[-1].pop()))
-        opened += 1
+        path.append(use(*option))
         so_far = sum(t for _, t in path)
         k = longest()
         if not k:

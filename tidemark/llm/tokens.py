@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tidemark.llm.text import IS_SPACE, bytes_of, prefix_hash, span_hash
 
@@ -62,14 +63,20 @@ def has_wide_space(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts with a tokenizer file; strings of special tokens are plain text."""
+    """Encodes texts with a tokenizer file.
 
-    def __init__(self, path: str) -> None:
+    A string like ``<|endoftext|>`` inside a text becomes the id of that special token, as the
+    tokenizers library has it by default, or is plain text if ``special`` is false.
+    """
+
+    def __init__(self, path: str, special: bool = True) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.marks = [x.content for x in added if special or not x.special]
         self._clear()
 
     def _whole(self, text: str) -> list[int]:
@@ -138,18 +145,21 @@ class Encoder:
         stop = np.cumsum(lengths)
         ids = self.ids[np.arange(stop[-1]) + np.repeat(begin - stop + lengths, lengths)]
         edges = np.append(0, stop)[np.searchsorted(starts, borders)]
-        if (wide := has_wide_space(data, borders)).any():
+        apart = has_wide_space(data, borders)
+        for mark in self.marks:
+            apart |= pc.fill_null(pc.match_substring(texts, mark), False).to_numpy(zero_copy_only=False)
+        if apart.any():
             parts = [ids[a:b] for a, b in zip(edges[:-1], edges[1:])]
-            for i in np.flatnonzero(wide).tolist():
+            for i in np.flatnonzero(apart).tolist():
                 parts[i] = np.array(self._whole(texts[i].as_py()), dtype=np.uint32)
             ids, edges = np.concatenate(parts), np.cumsum([0, *map(len, parts)])
         return ids, edges
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, special: bool = True) -> Encoder:
     """The encoder for ``path``, kept with what it has learnt between a worker's tasks."""
-    return Encoder(path)
+    return Encoder(path, special)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
