@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from tidemark.llm.storage import create_file, new_folder, open_file, settled
 from tidemark.llm.text import slices
 
 FRAME_BYTES = 1 << 20
+#: The standard's name for revisits whose payload is stored elsewhere.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _TABLE_FRAME, _TABLE_END = 0x184D2A5E, 0x8F92EAB1
 _INDEX = "page_id long, file string, frame long, at long, size long"
 
@@ -45,22 +48,30 @@ def with_originals(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
     return own.join(revisits, ["page_id", "_digest"], "left").drop("_digest")
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """One WARC record: a response, or a revisit that names the page with the payload."""
-    kind = "response" if refers_to is None else "revisit"
-    body = payload if refers_to is None else b""
-    target = "".join((url or "").split())
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+    """One WARC record: a response, or a revisit that names the page with the payload.
+
+    A response holds a whole HTTP message. ``date`` is when the page was archived. A page
+    without a url is filed under its own id.
+    """
+    own = f"urn:page:{'' if page_id is None else page_id}"
     lines = [
         "WARC/1.1",
-        f"WARC-Type: {kind}",
-        f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
-        f"WARC-Target-URI: {target}",
+        f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
+        f"WARC-Record-ID: <{own}>",
+        f"WARC-Date: {date}",
+        f"WARC-Target-URI: {''.join((url or '').split()) or own}",
         f"WARC-Payload-Digest: sha1:{hashlib.sha1(payload).hexdigest()}",
         f"WARC-Payload-Length: {len(payload)}",
-        *([f"WARC-Refers-To: <urn:page:{refers_to}>"] if refers_to is not None else []),
-        "Content-Type: text/html; charset=utf-8",
-        f"Content-Length: {len(body)}",
     ]
+    if refers_to is None:
+        message = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+        body = message.encode() + payload
+        lines.append("Content-Type: application/http; msgtype=response")
+    else:
+        body = b""
+        lines += [f"WARC-Refers-To: <urn:page:{refers_to}>", f"WARC-Profile: {SAME_PAYLOAD}"]
+    lines.append(f"Content-Length: {len(body)}")
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
 
 
@@ -128,6 +139,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     Every row becomes one record. A null html is an empty payload.
     """
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundle, name = None, ""
@@ -137,7 +149,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 bundle = Bundle(out)
             rows = []
             for page in batch.select(["page_id", "url", "html", "refers_to"]).to_pylist():
-                data = record(page["page_id"], page["url"], (page["html"] or "").encode(), page["refers_to"])
+                data = record(page["page_id"], page["url"], (page["html"] or "").encode(), page["refers_to"], date)
                 rows.append((page["page_id"], name, *bundle.add(data)))
             columns = list(zip(*rows))
             kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
@@ -166,7 +178,8 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                     data = archive.frame(at)
                 head, body = parse(data[row["at"] : row["at"] + row["size"]])
                 digest = head["warc-payload-digest"].removeprefix("sha1:")
-                if head["warc-type"] == "response" and hashlib.sha1(body).hexdigest() != digest:
+                payload = body.partition(b"\r\n\r\n")[2]
+                if head["warc-type"] == "response" and hashlib.sha1(payload).hexdigest() != digest:
                     raise ValueError(f"the payload of page {row['page_id']} is damaged")
                 refers = head.get("warc-refers-to")
                 out.append(
