@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import io
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
+from http.client import HTTPResponse
+from unittest import mock
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+import zstandard
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from tidemark.llm import html, idfile, packing, warc
 from tidemark.llm.storage import new_folder, open_file
-from tidemark.llm.tokens import encoder, tokenizer_file
+from tidemark.llm.tokens import tokenizer_file
 
 ODD = [
     None, "", " ", "\n\n", "a  b", "a   b\n\n c", "trail  \n", "don't, 'tis ROCK'n'roll!!", "»a», «b».", "x  y　z ",
-    "Σας ΣΑΣ İ", "é ́x", "a\x1cb \x1f", "<|endoftext|> in text", "½ 3½ １２", "word " * 3000, "...", "\tq\r\nB",
+    "Σας ΣΑΣ İ", "é ́x", "a\x1cb \x1f", "<|endoftext|> in text", "a <|endoftext|><|startoftext|>b", "<|EndOfText|>", "½ 3½ １２", "word " * 3000, "...", "\tq\r\nB",
 ]
 
 
@@ -26,8 +33,13 @@ def documents(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, length int, file string").repartition(3)
 
 
+@cache
+def plain_tokenizer(name: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file(name))
+
+
 def whole(name: str, text: str | None) -> list[int]:
-    return encoder(tokenizer_file(name)).tokenizer.encode(text or "", add_special_tokens=False).ids
+    return plain_tokenizer(name).encode(text or "", add_special_tokens=False).ids
 
 
 def crc(ids: list[int]) -> int:
@@ -74,6 +86,26 @@ def test_search_beats_best_fit():
     assert sum(t for _, t in packing.plan(counts, 10)) == 2
 
 
+def fewest(sizes: list[int], capacity: int) -> int:
+    """The least number of sequences, from the best packing of every subset."""
+    best = [(1, 0)]
+    for subset in range(1, 1 << len(sizes)):
+        ways = []
+        for i, size in enumerate(sizes):
+            if subset >> i & 1:
+                n, full = best[subset ^ (1 << i)]
+                ways.append((n, full + size) if full + size <= capacity else (n + 1, size))
+        best.append(min(ways))
+    return best[-1][0]
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.integers(1, 30), min_size=1, max_size=9))
+@example([18, 16, 9, 7, 4, 4])
+def test_small_packings_are_the_best_possible(sizes):
+    assert sum(t for _, t in packing.plan(Counter(sizes), 30)) == fewest(sizes, 30)
+
+
 def test_packing_nothing(spark):
     assert packing.packed_documents(documents(spark).limit(0), tokenizer_file("byte_bpe_50k.json")).collect() == []
 
@@ -121,6 +153,36 @@ def test_archives_store_equal_pages_once(spark):
     assert warc.archived_pages(spark, df.limit(0)).collect() == []
 
 
+def test_any_reader_can_unpack_an_archive(spark):
+    page = "<p>é</p>\r\n\r\n" * 200
+    df = spark.createDataFrame([(1, "http://a.org/x y", page), (2, None, page), (3, None, None)], "page_id long, url string, html string")
+    folder = new_folder(spark, "archives")
+    names = {r.file for r in warc.write_archives(warc.with_originals(df.coalesce(1)), folder).collect()}
+    kinds = Counter()
+    for name in names:
+        packed = open_file(folder, name).read()
+        data = zstandard.ZstdDecompressor().stream_reader(packed, read_across_frames=True).read()
+        while data:
+            head, _, rest = data.partition(b"\r\n\r\n")
+            version, *fields = head.decode().split("\r\n")
+            field = dict(x.split(": ", 1) for x in fields)
+            size = int(field["Content-Length"])
+            assert version == "WARC/1.1" and rest[size : size + 4] == b"\r\n\r\n"
+            assert {"WARC-Record-ID", "WARC-Date", "WARC-Type", "WARC-Target-URI"} <= set(field)
+            dt.datetime.strptime(field["WARC-Date"], "%Y-%m-%dT%H:%M:%SZ")
+            kinds[field["WARC-Type"]] += 1
+            if field["WARC-Type"] == "revisit":
+                assert size == 0 and field["WARC-Profile"].endswith("/identical-payload-digest")
+            else:
+                reply = HTTPResponse(mock.Mock(makefile=lambda *_: io.BytesIO(rest[:size])))
+                reply.begin()
+                body = reply.read()
+                assert body.decode() in (page, "")
+                assert field["WARC-Payload-Digest"] == f"sha1:{hashlib.sha1(body).hexdigest()}"
+            data = rest[size + 4 :]
+    assert kinds == {"response": 2, "revisit": 1}
+
+
 ARTICLE = """<html><head><title>t</title></head><body class="has-sidebar"><header>site</header><nav><li>menu</nav>
 <div class="ad">buy</div><article><h1>Head &amp; line</h1><p>one<br>two <b>thr</b>ee<p>four <!-- no --> five
 <aside>side</aside><script>if (a < b) "</p>"</script><ul><li>x<li>y</ul><div id="comments"><p>reader</p></div></article>
@@ -141,3 +203,16 @@ def test_pages_give_their_article(spark):
     }
     assert got == {k: (v, len(v)) for k, v in want.items()}
     assert html.main_text(df.limit(0)).collect() == []
+
+
+def test_copies_keep_what_no_other_page_has(spark):
+    page = "<body><div>Top of site</div><p>{}</p><div>All rights</div></body>"
+    rows = [(i, f"http://a.org/n/{i % 4}?again={i}", page.format("same story")) for i in range(6)]
+    rows += [(6, "http://a.org/n/8", page.format("other story")), (7, "http://b.org/n/8", page.format("other story")), (8, None, page.format("lost"))]
+    rows += [(9, "http://c.org/", "<article><header><h1>Title</h1><nav>menu</nav></header><p>text</p></article>")]
+    df = spark.createDataFrame([*rows, rows[0]], "page_id long, url string, html string")
+    got = html.main_text(df).collect()
+    assert len(got) == 11
+    framed = "Top of site\n{}\nAll rights"
+    want = {**dict.fromkeys(range(6), "same story"), 6: "other story", 7: framed.format("other story"), 8: framed.format("lost"), 9: "Title\ntext"}
+    assert {r.page_id: r.text for r in got} == want
