@@ -265,3 +265,20 @@ def test_license_notices_are_found_whole_and_edited(spark, nothing):
     assert licenses.license_notices(nothing).collect() == []
     with pytest.raises(ValueError, match="fewer than 5"):
         licenses.license_notices(df, {"short": "MIT License"})
+
+
+def test_each_license_is_told_from_its_relatives(spark):
+    """Every notice inside a text, across the borders of sections, gives itself and no relative."""
+    names = sorted(licenses.NOTICES)
+    rows = [(i, prose(50 + i, 480 + 7 * i) + "\n" + licenses.NOTICES[x] + "\n" + prose(90 + i, 700)) for i, x in enumerate(names)]
+    found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = {(names[r.doc_id], r.license) for r in found}
+    assert got == {(x, x) for x in names} | {("Apache-2.0", "Apache-2.0 line")}
+    for r in found:
+        assert r.contained == 1 and abs(r.at_word - (480 + 7 * r.doc_id)) < 60
+
+
+def test_notices_of_a_very_long_text(spark):
+    text = "\n".join([prose(7, 60_000), licenses.NOTICES["EPL-2.0"], prose(8, 60_000), licenses.NOTICES["LGPL-2.1-or-later"]])
+    df = spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")
+    assert sorted(r.license for r in licenses.license_notices(df).collect()) == ["EPL-2.0", "LGPL-2.1-or-later"]
