@@ -106,3 +106,25 @@ def test_windows_are_built_after_the_last_shuffle(spark, sf0001):
     copies = [i for i, x in enumerate(plan) if "Generate explode(sequence(" in x]
     shuffles = [i for i, x in enumerate(plan) if "Exchange" in x]
     assert copies and copies[0] < shuffles[0]  # plans print the last step first
+
+
+def test_top_n_compares_runs_of_windows(spark, sf0001):
+    """Only keys that lead a block of windows are copied into its windows."""
+    rows = [(i, 1, i * i % 7, 0, "pv", T0 + i * i * 37 % 9000) for i in range(400)]
+    views = behavior_df(spark, rows)
+    for size, slide in ((600, 5), (3600, 300), (1500, 300), (300, 300)):
+        want = ranking.top_n_per_window(windows.sliding_counts(views, "item_id", size, slide), "item_id", 2)
+        brute = {}
+        for *_, item, _, _, s in rows:
+            for end in range(s // slide * slide + slide, s // slide * slide + size + 1, slide):
+                brute.setdefault(end, {}).setdefault(item, []).append(s)
+        ranked = [
+            (end, i + 1, item, len(seen))
+            for end, items in brute.items()
+            for i, (item, seen) in enumerate(sorted(items.items(), key=lambda x: (-len(x[1]), x[0]))[:2])
+        ]
+        got = seconds(windows.sliding_top_n(views, "item_id", size, slide, 2), "window_end")
+        assert got == seconds(want, "window_end") == sorted(ranked)
+    plan = queries.hot_urls(spark, sf0001)._jdf.queryExecution().executedPlan().toString().splitlines()
+    copies = next(i for i, x in enumerate(plan) if "Generate explode(sequence(" in x)
+    assert any("WindowGroupLimit" in x for x in plan[copies:])  # plans print the last step first

@@ -7,6 +7,11 @@ slide long), map-side first. The panes are then dealt by key and a stretch of
 time several windows long, and only inside those tasks merged into windows. A
 hot key spreads over its stretches, and nothing is copied ``size / slide`` times
 before a shuffle.
+
+Counts need no merging by window either. A pane adds its count to a span of
+consecutive windows, so a running sum over the starts and ends of a key's spans
+gives runs of windows with the same count. Counting writes those runs out as
+windows at the very end; ranking compares whole runs and never writes most of them out.
 """
 
 from __future__ import annotations
@@ -60,6 +65,73 @@ def _merge_panes(per_pane: DataFrame, keys: list[str], panes: int, merges: dict[
     return merged.drop("_stretch")
 
 
+def count_spans(
+    events: DataFrame, keys: list[str], size_seconds: int, slide_seconds: int, weight: Column | None = None, ts: str = "ts"
+) -> DataFrame:
+    """``keys``, ``_low``, ``_high``, ``_n``: each pane's count and the first and last window that it counts in.
+
+    Windows are numbered by their end, in slides since 1970. ``weight`` is the count of a
+    group of rows if that isn't their number. The spans of several inputs may be united.
+    """
+    panes = _checked_panes(size_seconds, slide_seconds)
+    weight = F.count(F.lit(1)) if weight is None else weight
+    per_pane = events.groupBy(*keys, _pane_index(F.col(ts), slide_seconds * MICROS_PER_SECOND).alias("_pane")).agg(weight.alias("_n"))
+    return per_pane.select(*keys, (F.col("_pane") + 1).alias("_low"), (F.col("_pane") + panes).alias("_high"), "_n")
+
+
+def _runs(spans: DataFrame, keys: list[str], panes: int) -> DataFrame:
+    """``keys``, ``_low``, ``_high``, ``cnt``: runs of windows in which the spans add up to the same count above 0.
+
+    No run is longer than a span, so than ``panes`` windows.
+    """
+    length = WINDOWS_PER_STRETCH * panes
+    stretches = F.array_distinct(F.array(F.floor(F.col("_low") / length), F.floor(F.col("_high") / length)))  # one or two
+    # the rows multiply after this shuffle, so its partitions must not be joined by their size before
+    partitions = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = spans.withColumn("_stretch", F.explode(stretches)).repartition(partitions, *keys, "_stretch")
+    low = F.greatest("_low", F.col("_stretch") * length)
+    after = F.least("_high", F.col("_stretch") * length + (length - 1)) + 1
+    changes = F.array(
+        F.struct(low.alias("_low"), F.col("_n").alias("_change")), F.struct(after.alias("_low"), (-F.col("_n")).alias("_change"))
+    )
+    in_order = Window.partitionBy(*keys, "_stretch").orderBy("_low")
+    summed = dealt.select(*keys, "_stretch", F.inline(changes)).select(
+        *keys, "_low", (F.lead("_low").over(in_order) - 1).alias("_high"),
+        F.sum("_change").over(in_order).cast("bigint").alias("cnt"),  # with all changes at the same window
+    )
+    return summed.where("cnt > 0 and _high >= _low")
+
+
+def counts_of_spans(spans: DataFrame, keys: list[str], size_seconds: int, slide_seconds: int) -> DataFrame:
+    """``keys``, ``window_end`` and ``cnt`` of every window with a count."""
+    runs = _runs(spans, keys, _checked_panes(size_seconds, slide_seconds))
+    each = runs.select(*keys, F.explode(F.sequence("_low", "_high")).alias("_end"), "cnt")
+    return _with_window_end(each, slide_seconds * MICROS_PER_SECOND, *keys, "window_end", "cnt")
+
+
+def top_n_of_spans(spans: DataFrame, key: str, size_seconds: int, slide_seconds: int, n: int) -> DataFrame:
+    """``window_end``, ``rank``, ``key`` and ``cnt`` of the ``n`` most frequent keys of every window.
+
+    Each run of windows is cut at multiples of powers of two, into a few blocks. A key's
+    count is the same in a whole block, so one that ``n`` others beat there is in no
+    window's top ``n``. Only what is left in the blocks is copied into their windows.
+    """
+    panes = _checked_panes(size_seconds, slide_seconds)
+    stop, blocks = F.col("_high") + 1, []
+    for level in range(panes.bit_length()):
+        first, last = F.shiftright(F.col("_low") + ((1 << level) - 1), level), F.shiftright(stop, level)
+        for odd, number in ((first, first), (last, last - 1)):
+            block = F.struct(F.lit(level).alias("_level"), number.alias("_block"))
+            blocks.append(F.when((first < last) & (odd.bitwiseAND(F.lit(1)) == 1), block))
+    cut = _runs(spans, [key], panes).select(key, "cnt", F.inline(F.filter(F.array(*blocks), lambda b: b.isNotNull())))
+    best = Window.partitionBy("_level", "_block").orderBy(F.col("cnt").desc(), F.col(key).asc())
+    kept = cut.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= n)
+    start = F.expr("shiftleft(_block, _level)")
+    ends = F.sequence(start, F.expr("shiftleft(_block + 1, _level)") - 1)
+    each = kept.select(key, "cnt", F.explode(ends).alias("_end"))
+    return top_n_per_window(_with_window_end(each, slide_seconds * MICROS_PER_SECOND, key, "window_end", "cnt"), key, n)
+
+
 def sliding_aggregates(
     events: DataFrame,
     keys: list[str],
@@ -97,28 +169,36 @@ def sliding_counts(
     cnt: str = "cnt",
 ) -> DataFrame:
     """Events per ``key`` and sliding window: ``key``, ``window_end``, ``cnt``."""
-    return sliding_aggregates(events, [key], size_seconds, slide_seconds, {cnt: (F.count(F.lit(1)), F.sum)}, ts)
+    if size_seconds == slide_seconds:
+        return sliding_aggregates(events, [key], size_seconds, slide_seconds, {cnt: (F.count(F.lit(1)), F.sum)}, ts)
+    spans = count_spans(events, [key], size_seconds, slide_seconds, ts=ts)
+    return counts_of_spans(spans, [key], size_seconds, slide_seconds).withColumnRenamed("cnt", cnt)
+
+
+def sliding_top_n(
+    events: DataFrame, key: str, size_seconds: int, slide_seconds: int, n: int, weight: Column | None = None, ts: str = "ts"
+) -> DataFrame:
+    """The ``n`` most frequent keys of every sliding window, as ``top_n_per_window`` ranks them."""
+    return top_n_of_spans(count_spans(events, [key], size_seconds, slide_seconds, weight, ts), key, size_seconds, slide_seconds, n)
 
 
-def missed_counts(
+def missed_spans(
     events: DataFrame, key: str, size_seconds: int, slide_seconds: int, delay_seconds: int, seen: str = "_seen"
 ) -> DataFrame:
-    """Events per ``key`` and sliding window that had closed before they arrived.
+    """Spans that take from each window the events that arrived after it had closed.
 
     ``seen`` holds the greatest event time that arrived earlier, in microseconds. A
-    window has closed once that is ``delay`` past its end. Only late events are
-    copied into windows.
+    window has closed once that is ``delay`` past its end.
     """
     panes = _checked_panes(size_seconds, slide_seconds)
     slide_us = slide_seconds * MICROS_PER_SECOND
     watermark = F.timestamp_micros(F.try_subtract(F.col(seen), F.lit(delay_seconds * MICROS_PER_SECOND)))
     placed = events.select(
-        key, (_pane_index(F.col("ts"), slide_us) + 1).alias("_first"), _pane_index(watermark, slide_us).alias("_closed")
+        key, (_pane_index(F.col("ts"), slide_us) + 1).alias("_low"), _pane_index(watermark, slide_us).alias("_closed")
     )
-    late = placed.where(F.col("_closed") >= F.col("_first"))
-    ends = F.sequence(F.col("_first"), F.least(F.col("_closed"), F.col("_first") + (panes - 1)))
-    missed = late.select(key, F.explode(ends).alias("_end")).groupBy(key, "_end").agg(F.count(F.lit(1)).alias("cnt"))
-    return _with_window_end(missed, slide_us, key, "window_end", "cnt")
+    late = placed.where(F.col("_closed") >= F.col("_low"))
+    last = F.least(F.col("_closed"), F.col("_low") + (panes - 1))
+    return late.groupBy(key, "_low", last.alias("_high")).agg((-F.count(F.lit(1))).alias("_n"))
 
 
 def tumbling_counts(events: DataFrame, key: str, size_seconds: int, ts: str = "ts") -> DataFrame:
@@ -176,7 +256,7 @@ def approx_sliding_top_n(
     kept = per_pane.withColumn("_r", F.row_number().over(by_pane)).where(
         F.col("_r") <= kept_per_pane
     )
-    estimates = _merge_panes(
-        kept.drop("_r"), [key], panes_per_window, {"cnt": F.sum("_pane_cnt").cast("bigint")}
+    spans = kept.select(
+        key, (F.col("_pane") + 1).alias("_low"), (F.col("_pane") + panes_per_window).alias("_high"), F.col("_pane_cnt").alias("_n")
     )
-    return top_n_per_window(_with_window_end(estimates, slide_us, key, "window_end", "cnt"), key, n)
+    return top_n_of_spans(spans, key, size_seconds, slide_seconds, n)

@@ -134,7 +134,7 @@ def item_mean_event_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def hot_items(spark: SparkSession, folder: str) -> DataFrame:
     """The 3 most viewed items of every window."""
-    return ranking.top_n_per_window(item_window_counts(spark, folder), "item_id", ITEM_TOP_N)
+    return windows.sliding_top_n(page_views(spark, folder), "item_id", *ITEM_WINDOW, ITEM_TOP_N)
 
 
 def hot_items_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,15 +158,12 @@ def hot_items_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Places of the top 3 that were wrong when their window closed, since views came later."""
     table = "behavior_lines"
     seen = lateness.with_latest_seen(ingest_behavior(spark, folder).withColumn("_table", F.lit(table)), "_table")
-    missed = windows.missed_counts(
+    missed = windows.missed_spans(
         seen.where(F.col("behavior") == PAGE_VIEW), "item_id", *ITEM_WINDOW, lateness.WATERMARK_DELAYS[table]
-    ).withColumnRenamed("cnt", "missed")
-    in_time = F.col("cnt") - F.coalesce("missed", F.lit(0))
-    counts = item_window_counts(spark, folder).join(missed, ["item_id", "window_end"], "left").select(
-        "window_end", F.col("item_id").alias("published_item_id"), in_time.alias("published_cnt")
     )
-    published = ranking.top_n_per_window(
-        counts.where(F.col("published_cnt") > 0), "published_item_id", ITEM_TOP_N, "published_cnt"
+    in_time = windows.count_spans(page_views(spark, folder), ["item_id"], *ITEM_WINDOW).unionByName(missed)
+    published = windows.top_n_of_spans(in_time, "item_id", *ITEM_WINDOW, ITEM_TOP_N).select(
+        "window_end", "rank", F.col("item_id").alias("published_item_id"), F.col("cnt").alias("published_cnt")
     )
     right = F.col("published_item_id").eqNullSafe(F.col("item_id")) & F.col("published_cnt").eqNullSafe(F.col("cnt"))
     return hot_items(spark, folder).join(published, ["window_end", "rank"], "left").where(~right).select(
@@ -209,7 +206,7 @@ def url_window_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def hot_urls(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 most requested URLs of every window."""
-    return ranking.top_n_per_window(url_window_counts(spark, folder), "url", URL_TOP_N)
+    return windows.sliding_top_n(ingest_access_log(spark, folder), "url", *URL_WINDOW, URL_TOP_N)
 
 
 def hot_urls_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,9 +247,8 @@ def login_failures_by_address(spark: SparkSession, folder: str) -> DataFrame:
     """Per address and 1 h window every 5 min: failures, accounts tried, and the
     most addresses that any of these accounts failed from."""
     failed = ingest_logins(spark, folder).where(F.col("event_type") == logins.FAIL)
-    pairs = windows.sliding_aggregates(
-        failed, ["ip", "user_id"], *ITEM_WINDOW, {"failures": (F.count(F.lit(1)), F.sum)}
-    )
+    spans = windows.count_spans(failed, ["ip", "user_id"], *ITEM_WINDOW)
+    pairs = windows.counts_of_spans(spans, ["ip", "user_id"], *ITEM_WINDOW).withColumnRenamed("cnt", "failures")
     of_account = pairs.groupBy("user_id", "window_end").agg(F.count(F.lit(1)).alias("ips"))
     return pairs.join(of_account, ["user_id", "window_end"]).groupBy("ip", "window_end").agg(
         F.sum("failures").alias("failures"),
