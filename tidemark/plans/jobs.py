@@ -46,8 +46,7 @@ def hot_items_file_job(
     quarantine = quarantine or f"{output.rstrip('/')}-rejected"
     parsed = ing.parse_lines(read_text_lines(spark, lines_path), ing.BEHAVIOR)
     views = ing.valid_events(parsed, ing.BEHAVIOR).where(F.col("behavior") == "pv")
-    counts = windows.sliding_counts(views, "item_id", 3600, 300)
-    top = ranking.top_n_per_window(counts, "item_id", 3)
+    top = windows.sliding_top_n(views, "item_id", 3600, 300, 3)
     reports = ranking.leaderboard(top, "item_id", ranking.ITEM_REPORT)
     reports.write.mode("overwrite").parquet(output)
     ing.rejected_lines(parsed).drop("seq").write.mode("overwrite").parquet(quarantine)
