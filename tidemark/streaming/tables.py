@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.time import MICROS_PER_SECOND, floor_to_step, whole_steps
-from tidemark.operators import ranking, windows
+from tidemark.operators import windows
 from tidemark.streaming.sinks import read_batches, write_batch
 
 HOUR_US = 3600 * MICROS_PER_SECOND
@@ -80,9 +80,8 @@ def keep_top_table(
         due = sorted({h + i for h in new for i in range(reach + 1)})
         needed = sorted({h - i for h in due for i in range(reach + 1)})
         parts = stored.where(F.col("hour").isin(needed))
-        found = windows.sliding_aggregates(parts, [key], size_seconds, slide_seconds, {"cnt": (F.sum("n"), F.sum)})
-        found = found.withColumn("hour", whole_steps(F.unix_micros("window_end"), HOUR_US)).where(F.col("hour").isin(due))
-        top = ranking.top_n_per_window(found, key, n).withColumn("hour", whole_steps(F.unix_micros("window_end"), HOUR_US))
+        top = windows.sliding_top_n(parts, key, size_seconds, slide_seconds, n, F.sum("n"))
+        top = top.withColumn("hour", whole_steps(F.unix_micros("window_end"), HOUR_US)).where(F.col("hour").isin(due))
         writer = top.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("hour").parquet(table)
 
