@@ -70,6 +70,29 @@ def test_windows_close_and_rank_once(spark, tmp_path):
     assert len({(r[0], r[1]) for r in got}) == len(got)
 
 
+def test_open_panes_are_kept_once_across_restarts(spark, tmp_path):
+    """The state of URL windows holds a row per request, not one per window that it falls in."""
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+
+    def request(minute: int, second: int, url: str) -> str:
+        return f"10.0.0.1 - - 02/03/2026:00:{minute:02}:{second:02} +0000 GET {url}"
+
+    def run() -> None:
+        jobs.url_window_counts(line_files(spark, src, 1), f"{out}/counts", f"{out}/checkpoint").awaitTermination()
+
+    _write_chunk(src, 0, [(1, request(0, 0, "/a")), (2, request(0, 1, "/a")), (3, request(1, 0, "/b"))])
+    run()
+    open_panes = spark.read.parquet(f"{out}/checkpoint-open-panes/batch=0")
+    assert open_panes.count() == 2
+    first = _read(spark, f"{out}/counts").select("url", F.unix_seconds("window_end") - T0, "cnt").collect()
+    assert sorted(map(tuple, first)) == [("/a", end, 2) for end in range(5, 56, 5)]
+    _write_chunk(src, 1, [(4, request(0, 2, "/a")), (5, request(30, 0, "/b"))])  # the first comes late
+    run()
+    rows = [tuple(r) for r in _read(spark, f"{out}/counts").select("url", F.unix_seconds("window_end") - T0, "cnt").collect()]
+    late = [("/a", end, 3) for end in range(60, 601, 5)]
+    assert sorted(rows) == [("/a", end, 2) for end in range(5, 56, 5)] + late + [("/b", end, 1) for end in range(65, 661, 5)]
+
+
 def test_rapid_failures_stream_equals_batch_across_restart(spark, tmp_path):
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
     chunk_a = [(1, f"7,ip,fail,{T0}"), (2, f"8,ip,fail,{T0}"), (3, f"7,ip,fail,{T0 + 1}")]

@@ -1,85 +1,109 @@
-"""Window counts and top-N on a stream, emitted once per closed window.
-
-Counting is Spark's own watermarked window aggregation in append mode
-(panes first, then windows of panes), so a (key, window) row leaves state
-exactly when the watermark passes the window end. Every valid row advances the watermark: the count is conditional
-(``count_if``) rather than filtered first, because a filter would be pushed
-below the watermark and let only counted rows move event time.
-
-Ranking happens per micro-batch on the windows that just closed: all rows of
-a window close in the same batch, so ranking them there is complete, and no
-window's keys are ever gathered into one state row.
+"""Window counts and top-N on a stream, written once per closed window.
+
+Each micro-batch counts its events per key and pane (one slide long) and adds them to
+the panes that windows still open can need. The watermark is the greatest event time
+so far less the delay; the windows that it has passed since the micro-batch before are
+counted, or ranked, from those panes by the batch operators. The state so grows with
+the panes of one window length, not with the windows that each event falls in.
+
+Every valid row advances the watermark, whether it counts or not. Rows that come after
+some of their windows have closed count in the others. The open panes and the latest time
+are kept in a folder for each micro-batch, so that one that is processed again after a
+failure or restart starts from the same state. A micro-batch reads only the folder before its own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators import ranking
-from tidemark.streaming.sinks import write_batch
+from tidemark.functions.time import MICROS_PER_SECOND, whole_steps
+from tidemark.operators import ranking, windows
+from tidemark.streaming.sinks import read_batches, write_batch
 
 
-def window_counts(
+def _on_close(
     events: DataFrame,
     key: str,
     size_seconds: int,
     slide_seconds: int,
     delay_seconds: int,
-    counted: Column | None = None,
-    panes: bool = True,
-) -> DataFrame:
-    """Streaming (key, window_end, cnt), one row per closed non-empty window.
-
-    ``counted`` is an optional condition on the rows to count; rows that do
-    not meet it still advance the watermark.
+    counted: Column | None,
+    finish: Callable[[DataFrame], DataFrame],
+    output: str,
+    checkpoint: str,
+    trigger: dict | None,
+) -> StreamingQuery:
+    """Write what ``finish`` makes of the count spans of the windows that each micro-batch closes."""
+    panes, slide_us = size_seconds // slide_seconds, slide_seconds * MICROS_PER_SECOND
+    weight = F.count(F.lit(1)) if counted is None else F.count_if(counted)
+    state = f"{checkpoint.rstrip('/')}-open-panes"
+    schema = T.StructType([
+        events.schema[key], *[T.StructField(name, T.LongType()) for name in ("_pane", "_n", "_latest")]
+    ])
+
+    def closed_until(latest: int | None) -> int | None:
+        """The number of the last window that the watermark has passed, by its end."""
+        return None if latest is None else (latest - delay_seconds * MICROS_PER_SECOND) // slide_us
 
-    With ``panes`` (the default, when the size is a multiple of the slide),
-    events are counted per key and slide-long pane first, and those pane
-    counts are then windowed by a second, chained aggregation, so the state
-    holds one row per key and pane instead of one per event and window.
-    ``window_time`` carries each pane's event time into the second
-    aggregation, and Spark propagates the watermark between the two.
-    """
-    weight = F.count_if(counted) if counted is not None else F.count(F.lit(1))
-    watermarked = events.withWatermark("ts", f"{delay_seconds} seconds")
-    size, slide = f"{size_seconds} seconds", f"{slide_seconds} seconds"
-    if panes and size_seconds % slide_seconds == 0:
-        per_pane = watermarked.groupBy(F.window("ts", slide).alias("pane"), F.col(key)).agg(
-            weight.alias("pane_cnt")
-        )
-        per_pane = per_pane.where(F.col("pane_cnt") > 0)
-        agg = per_pane.groupBy(
-            F.window(F.window_time("pane"), size, slide).alias("window"), F.col(key)
-        ).agg(F.sum("pane_cnt").alias("cnt"))
-    else:
-        window = F.window("ts", size, slide)
-        agg = watermarked.groupBy(window.alias("window"), F.col(key)).agg(weight.alias("cnt"))
-    return agg.where(F.col("cnt") > 0).select(
-        key, F.col("window.end").alias("window_end"), F.col("cnt").cast("bigint").alias("cnt")
-    )
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        us = F.unix_micros("ts")
+        own = batch.groupBy(key, whole_steps(us, slide_us).alias("_pane")).agg(weight.alias("_n"), F.max(us).alias("_latest"))
+        before = read_batches(spark, f"{state}/batch={batch_id - 1}", schema)
+        closed = closed_until(before.agg(F.max("_latest")).first()[0])
+        if closed is not None:
+            before = before.where(F.col("_pane") + panes > closed)
+        write_batch(own.unionByName(before), state, batch_id)
+        known = read_batches(spark, f"{state}/batch={batch_id}", schema)
+        now = closed_until(known.agg(F.max("_latest")).first()[0])
+        low, high = F.col("_pane") + 1, F.least(F.col("_pane") + panes, F.lit(now))
+        if closed is not None:
+            low = F.greatest(low, F.lit(closed + 1))
+        spans = known.where("_n > 0").select(key, low.alias("_low"), high.alias("_high"), "_n").where("_low <= _high")
+        write_batch(finish(spans), output, batch_id)
+
+    writer = events.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def write_counts(
-    counts: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
+    events: DataFrame,
+    key: str,
+    size_seconds: int,
+    slide_seconds: int,
+    delay_seconds: int,
+    output: str,
+    checkpoint: str,
+    counted: Column | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append closed-window counts to ``output`` (one folder per batch)."""
+    """Append ``key``, ``window_end`` and ``cnt`` of each window to ``output`` when it closes.
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, output, batch_id)
+    ``counted`` is an optional condition on the rows to count; rows that do
+    not meet it still advance the watermark.
+    """
 
-    writer = counts.writeStream.outputMode("append").foreachBatch(each_batch)
-    writer = writer.option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    def finish(spans: DataFrame) -> DataFrame:
+        return windows.counts_of_spans(spans, [key], size_seconds, slide_seconds)
+
+    return _on_close(events, key, size_seconds, slide_seconds, delay_seconds, counted, finish, output, checkpoint, trigger)
 
 
 def rank_on_close(
-    counts: DataFrame,
+    events: DataFrame,
     key: str,
+    size_seconds: int,
+    slide_seconds: int,
+    delay_seconds: int,
     n: int,
     output: str,
     checkpoint: str,
+    counted: Column | None = None,
     report_layout: dict | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
@@ -89,12 +113,8 @@ def rank_on_close(
     instead of the ranked rows.
     """
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        top = ranking.top_n_per_window(batch, key, n)
-        if report_layout is not None:
-            top = ranking.leaderboard(top, key, report_layout)
-        write_batch(top, output, batch_id)
+    def finish(spans: DataFrame) -> DataFrame:
+        top = windows.top_n_of_spans(spans, key, size_seconds, slide_seconds, n)
+        return top if report_layout is None else ranking.leaderboard(top, key, report_layout)
 
-    writer = counts.writeStream.outputMode("append").foreachBatch(each_batch)
-    writer = writer.option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return _on_close(events, key, size_seconds, slide_seconds, delay_seconds, counted, finish, output, checkpoint, trigger)
