@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -68,6 +70,21 @@ def test_repeated_strings_equal_brute_force(docs, texts, kinds, monkeypatch):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows} == brute_repeats(texts, 200)
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_match_lengths_equal_brute_force_with_zero_bytes(seed):
+    rng = np.random.default_rng(seed)
+    sizes = rng.integers(1, 40, 6)
+    strings = [bytes(rng.integers(0, 3, n, dtype=np.uint8)) for n in sizes]
+    group = np.sort(rng.integers(0, 3, 6))
+    found = repeats.match_lengths(np.frombuffer(b"".join(strings), np.uint8), np.repeat(np.cumsum(sizes), sizes), np.repeat(group, sizes))
+    suffixes = [(g, s[i:]) for g, s in zip(group, strings) for i in range(len(s))]
+    want = [
+        max(len(os.path.commonprefix([a, b])) if g == h and i != j else 0 for j, (h, b) in enumerate(suffixes))
+        for i, (g, a) in enumerate(suffixes)
+    ]
+    assert found.tolist() == want
+
+
 def test_repeated_strings_of_nothing(nothing):
     assert repeats.without_repeated_strings(nothing).collect() == []
 

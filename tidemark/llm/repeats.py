@@ -39,7 +39,7 @@ def anchors(data: np.ndarray, borders: np.ndarray, length: int) -> tuple[np.ndar
     if len(data) < length:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
     at = np.arange(len(data) - PIECE + 1)
-    hashes = span_hash(prefix_hash(data), at, at + PIECE)
+    hashes = span_hash(prefix_hash(data), slice(len(at)), slice(PIECE, None))
     least = (hashes & ~_PLACE) | at.astype(np.uint64)
     width, reach = length - PIECE + 1, 1
     while 2 * reach <= width:
@@ -62,27 +62,37 @@ def match_lengths(data: np.ndarray, ends: np.ndarray, group: np.ndarray) -> np.n
     n = len(data)
     at = np.arange(n)
     room = ends - at
+    padded = np.append(data, np.zeros(FIRST_STEP, dtype=np.uint8)).astype(np.int16) + 1  # 0 is a string's end
 
     def dense(order: np.ndarray, key: np.ndarray) -> np.ndarray:
-        out = np.empty(n, dtype=np.int64)
-        out[order] = np.cumsum(np.diff(key[order], prepend=-1) != 0)
+        # one place more, with a rank less than any, stands for what is beyond a string's end
+        out, sorted_key = np.zeros(n + 1, dtype=np.int32), key[order]
+        new = np.ones(n, dtype=np.int32)
+        new[1:] = sorted_key[1:] != sorted_key[:-1]
+        out[order] = np.cumsum(new, dtype=np.int32)
         return out
 
     key = group.astype(np.int64)  # at most 16 bits, as every string of an index is long
     for k in range(FIRST_STEP):
-        key = key << 8 | np.where(room > k, data[np.minimum(at + k, n - 1)], 0)
-    order = np.argsort(key)
-    ranks, step = [dense(order, key)], FIRST_STEP
-    while step < room.max():  # ranks of the first 5, 10, 20, ... bytes; a string's end is less than any byte
-        later = np.where(room > step, ranks[-1][np.minimum(at + step, n - 1)], 0)
-        key = ranks[-1] * (n + 1) + later
-        order = np.argsort(key)
-        ranks.append(dense(order, key))
-        step *= 2
-    order = np.argsort(ranks[-1], kind="stable")  # equal strings in the order of the text
+        key *= 257
+        key += np.where(room > k, padded[k : n + k], 0)
+    ranks, step = [dense(np.argsort(key), key)], FIRST_STEP
+    # ranks of the first 5, 15, 45, ... bytes, from three of the ranks before; of two where three don't fit 63 bits
+    parts = 3 if n < (1 << 21) - 1 else 2
+    steps = [step]
+    while step < room.max():
+        key = ranks[-1][:-1].astype(np.int64)
+        for part in range(1, parts):
+            key *= n + 1
+            key += ranks[-1][np.where(room > part * step, at + part * step, n)]
+        ranks.append(dense(np.argsort(key), key))
+        step *= parts
+        steps.append(step)
+    order = np.argsort(ranks[-1][:-1] * np.int64(n) + at)  # equal strings in the order of the text
 
     # a run of the transform ends where the byte before the suffix changes
-    before = np.where(at > 0, data[at - 1].astype(np.int64), -1)
+    before = np.full(n, -1, dtype=np.int16)
+    before[1:] = data[:-1]
     before[np.flatnonzero(np.diff(ends, prepend=-1))] = -1
     before = before[order]
     border = np.ones(n + 1, dtype=bool)
@@ -91,19 +101,17 @@ def match_lengths(data: np.ndarray, ends: np.ndarray, group: np.ndarray) -> np.n
     def common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         size = np.zeros(len(a), dtype=np.int64)
         most = np.minimum(room[a], room[b])
-        steps = [(FIRST_STEP << k, ranks[k]) for k in range(len(ranks) - 1, -1, -1)] + [(1, data)] * (FIRST_STEP - 1)
-        for step, rank in steps:
+        levels = [(step, rank) for step, rank in zip(steps[::-1], ranks[::-1]) for _ in range(parts - 1)]
+        for step, rank in levels + [(1, data)] * (FIRST_STEP - 1):
             x, y = np.minimum(a + size, n - 1), np.minimum(b + size, n - 1)
             size += np.where((size + step <= most) & (rank[x] == rank[y]), step, 0)
         return np.where(group[a] == group[b], size, 0)
 
     best = np.zeros(n, dtype=np.int64)
-    for kept, near in ((np.flatnonzero(border[:-1]), -1), (np.flatnonzero(border[1:]), 1)):
-        inside = (kept + near >= 0) & (kept + near < n)
-        size = np.zeros(len(kept), dtype=np.int64)
-        size[inside] = common(order[kept[inside]], order[kept[inside] + near])
+    inner = np.flatnonzero(border[1:-1]) + 1
+    size = np.append(common(order[inner - 1], order[inner]), 0)
+    for places in (np.append(order[inner - 1], order[-1]), np.append(order[inner], order[0])):
         reach, known = np.zeros(n, dtype=np.int64), np.zeros(n, dtype=np.int64)
-        places = order[kept]
         reach[places], known[places] = places + size, places
         np.maximum.accumulate(known, out=known)
         best = np.maximum(best, reach[known] - at)
