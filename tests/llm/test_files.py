@@ -205,6 +205,19 @@ def test_pages_give_their_article(spark):
     assert html.main_text(df.limit(0)).collect() == []
 
 
+def test_pages_with_an_article_are_compared_too(spark):
+    article = "<body><div>Top of site</div><h1>{0}</h1><article><p>{0} text</p><p>said twice</p></article><div>All rights</div></body>"
+    main = "<body><p>Top of site</p><main><p>Share this</p><p>{}</p></main></body>"
+    rows = [
+        (1, "http://a.org/n/1", article.format("One")), (2, "http://a.org/n/2", article.format("Two")), (3, "http://b.org/n/1", article.format("Alone")),
+        (4, "http://c.org/n/1", main.format("four")), (5, "http://c.org/n/2", main.format("five")), (6, "http://d.org/n/1", main.format("six")),
+    ]
+    got = html.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {
+        1: "One\nOne text\nsaid twice", 2: "Two\nTwo text\nsaid twice", 3: "Alone text\nsaid twice", 4: "four", 5: "five", 6: "Share this\nsix",
+    }
+
+
 def test_copies_keep_what_no_other_page_has(spark):
     page = "<body><div>Top of site</div><p>{}</p><div>All rights</div></body>"
     rows = [(i, f"http://a.org/n/{i % 4}?again={i}", page.format("same story")) for i in range(6)]
